@@ -86,7 +86,7 @@ def probability_mass(model: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return model.groupBy(*list(keys)).agg(F.sum("probability").alias("mass"))
 
 
-def context_order(model: DataFrame, keys: Sequence[str] = ()) -> list:
+def context_order(keys: Sequence[str] = ()) -> list:
     """Sort columns: keys, first word, second word, falling probability.
 
     The n-gram breaks remaining ties so the order is total.  Null words
