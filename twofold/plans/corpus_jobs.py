@@ -21,12 +21,90 @@ from twofold.plans.estimate import (
     estimate_lines,
     result_lines,
 )
+from twofold.plans.sql_parts import (
+    CONTEXT,
+    STATISTICS,
+    estimate_sql,
+    raw_records,
+    script_test,
+    strict_bigint,
+    with_ctes,
+)
 from twofold.session import new_run_dir
 from twofold.sources.corpus import read_raw_lines
 from twofold.sources.text_io import tsv_line, write_lines
 
 HEBREW_TRIGRAMS = "heb/3gram/"
 
+# DuckDB statements computing what the jobs below return.
+HEBREW_TRIGRAM_MODEL_SQL = estimate_sql(HEBREW_TRIGRAMS, "heb")
+HEBREW_TRIGRAM_MODEL_AS_SHIPPED_SQL = estimate_sql(HEBREW_TRIGRAMS, "heb", "probability_as_shipped")
+HEBREW_BIGRAM_MODEL_SQL = estimate_sql("heb/2gram/", "heb")
+HEBREW_FOURGRAM_MODEL_SQL = estimate_sql("heb/4gram/", "heb")
+LATIN_TRIGRAM_MODEL_SQL = estimate_sql("lat/3gram/", "lat")
+UNFILTERED_TRIGRAM_MODEL_SQL = estimate_sql(HEBREW_TRIGRAMS, None)
+_HEB3 = with_ctes(raw_records(HEBREW_TRIGRAMS, "heb"), STATISTICS)
+RECORD_HALVES_SQL = _HEB3 + "\nSELECT record_id, ngram, occurrences, half::INTEGER AS half FROM recs"
+HALF_COUNTS_SQL = _HEB3 + "\nSELECT ngram, r0, r1 FROM c"
+COUNTS_TEXT_SQL = _HEB3 + "\nSELECT ngram, ngram || chr(9) || r0::VARCHAR || chr(9) || r1::VARCHAR AS line FROM c"
+CORPUS_TOTAL_SQL = _HEB3 + "\nSELECT n AS n_total FROM tot"
+CLASS_STATISTICS_SQL = _HEB3 + """
+SELECT coalesce(h0.r, h1.r) AS r, coalesce(h0.n, 0)::BIGINT AS n0, coalesce(h1.n, 0)::BIGINT AS n1,
+       coalesce(h0.t, 0)::BIGINT AS t01, coalesce(h1.t, 0)::BIGINT AS t10
+FROM h0 FULL OUTER JOIN h1 ON h0.r = h1.r"""
+FREQUENCY_OF_FREQUENCIES_SQL = _HEB3 + """
+SELECT 0 AS half, r, n AS value FROM h0 UNION ALL SELECT 1 AS half, r, n AS value FROM h1"""
+HELD_OUT_TOTALS_SQL = _HEB3 + """
+SELECT 0 AS half, r, t AS value FROM h0 UNION ALL SELECT 1 AS half, r, t AS value FROM h1"""
+MISSING_N1_CLASSES_SQL = _HEB3 + """
+SELECT h0.r, h0.n AS n0, h0.t AS t01 FROM h0 WHERE h0.r NOT IN (SELECT r FROM h1)"""
+CLASS_LOOKUP_SQL = _HEB3 + "\nSELECT ngram, n0, n1, n1_at_r0, t01, t10 FROM look"
+DIRECTION_SUM_SQL = _HEB3 + """
+SELECT 'nr' AS stat, ngram, n0 + n1 AS value FROM look UNION ALL SELECT 'tr' AS stat, ngram, t01 + t10 AS value FROM look"""
+PAIRED_STATS_SQL = _HEB3 + "\nSELECT ngram, n0 + n1 AS nr, t01 + t10 AS tr FROM look"
+PROBABILITY_FORMULA_SQL = _HEB3 + """
+SELECT ngram, n0 + n1 AS nr, t01 + t10 AS tr, n_total,
+       CASE WHEN n_total <> 0 THEN (t01 + t10)::DOUBLE / n_total / (n0 + n1) END AS probability FROM look"""
+MODE_DISAGREEMENT_SQL = _HEB3 + """
+SELECT look.ngram, n0 + n1 AS nr_intended, n0 + n1_at_r0 AS nr_as_shipped,
+       model.probability AS probability_intended, model.probability_as_shipped,
+       (n1 <> n1_at_r0) AS differs
+FROM look JOIN model USING (ngram)"""
+PROBABILITY_MASS_SQL = _HEB3 + """
+SELECT 'intended' AS mode, sum(probability) AS mass FROM model
+UNION ALL SELECT 'as_shipped' AS mode, sum(probability_as_shipped) AS mass FROM model"""
+HALF_OVERLAP_SQL = with_ctes(raw_records(HEBREW_TRIGRAMS, "heb")) + """,
+g AS (SELECT ngram, bool_or(half = 0) AS in0, bool_or(half = 1) AS in1, sum(occurrences) AS t FROM recs GROUP BY ngram),
+k AS (SELECT CASE WHEN in0 AND in1 THEN 'both' WHEN in0 THEN 'half0_only' ELSE 'half1_only' END AS category, t FROM g),
+cats AS (SELECT unnest(['both', 'half0_only', 'half1_only']) AS category)
+SELECT cats.category, count(k.t)::BIGINT AS ngrams, coalesce(sum(k.t), 0)::BIGINT AS occurrences
+FROM cats LEFT JOIN k USING (category) GROUP BY cats.category"""
+_CONTEXTS = with_ctes(raw_records(HEBREW_TRIGRAMS, "heb"), STATISTICS, CONTEXT)
+CONTEXT_WORDS_SQL = _CONTEXTS + "\nSELECT ngram, w1, w2 FROM ctx"
+CONTEXT_ORDER_SQL = _CONTEXTS + "\nSELECT ngram, w1, w2, probability, rank FROM ranked"
+LIKELIEST_CONTINUATION_SQL = _CONTEXTS + "\nSELECT w1, w2, ngram, probability FROM ranked WHERE rank = 1"
+TOP_CONTINUATIONS_SQL = _CONTEXTS + "\nSELECT w1, w2, ngram, probability, rank FROM ranked WHERE rank <= 5"
+CONTEXT_MASS_SQL = _CONTEXTS + "\nSELECT w1, w2, count(*)::BIGINT AS ngrams, sum(probability) AS mass FROM ctx GROUP BY w1, w2"
+PER_CORPUS_MODEL_SQL = """
+WITH lines AS (SELECT record_id, line, source_file,
+                      array_to_string(string_split(source_file, '/')[1:2], '/') AS corpus,
+                      split_part(source_file, '/', 1) AS script FROM ngram_lines),
+parsed AS (SELECT *, split_part(line, chr(9), 1) AS ngram, string_split(line, chr(9))[3] AS f2 FROM lines),
+judged AS (SELECT *, CASE WHEN script = 'heb' THEN """ + script_test("ngram", "heb") + """
+                          WHEN script = 'lat' THEN """ + script_test("ngram", "lat") + """
+                          ELSE FALSE END AS passes,
+                  """ + strict_bigint("f2") + """ AS occ FROM parsed),
+recs AS (SELECT corpus, ngram, occ, CASE WHEN record_id % 2 = 0 THEN 0 ELSE 1 END AS half FROM judged WHERE passes AND occ IS NOT NULL),
+c AS (SELECT corpus, ngram, coalesce(sum(occ) FILTER (WHERE half = 0), 0)::BIGINT AS r0,
+             coalesce(sum(occ) FILTER (WHERE half = 1), 0)::BIGINT AS r1 FROM recs GROUP BY corpus, ngram),
+h0 AS (SELECT corpus, r0 AS r, count(*) AS n, sum(r1)::BIGINT AS t FROM c GROUP BY corpus, r0),
+h1 AS (SELECT corpus, r1 AS r, count(*) AS n, sum(r0)::BIGINT AS t FROM c GROUP BY corpus, r1),
+tot AS (SELECT corpus, sum(r0 + r1)::BIGINT AS n FROM c GROUP BY corpus)
+SELECT c.corpus, c.ngram,
+       CASE WHEN tot.n <> 0 THEN (h0.t + h1.t)::DOUBLE / tot.n / (h0.n + h1.n) END AS probability
+FROM c JOIN h0 ON h0.corpus = c.corpus AND h0.r = c.r0 JOIN h1 ON h1.corpus = c.corpus AND h1.r = c.r1
+JOIN tot ON tot.corpus = c.corpus"""
+
 
 # The whole job on one corpus folder.
 

@@ -22,6 +22,51 @@ from twofold.sources.corpus import (
     read_raw_lines,
 )
 from twofold.functions.text import first_field
+from twofold.plans.sql_parts import STATISTICS, raw_records, script_test, strict_bigint, with_ctes
+
+# DuckDB statements computing what the jobs below return.
+HEBREW_START_FILTER_SQL = (
+    "SELECT record_id, split_part(line, chr(9), 1) AS ngram FROM ngram_lines WHERE "
+    + script_test("split_part(line, chr(9), 1)", "heb")
+)
+QUARANTINED_LINES_SQL = with_ctes(raw_records(None, None)) + """,
+by_script AS (SELECT *, CASE WHEN split_part(source_file, '/', 1) = 'heb' THEN """ + script_test("ngram", "heb") + """
+                             WHEN split_part(source_file, '/', 1) = 'lat' THEN """ + script_test("ngram", "lat") + """
+                             ELSE FALSE END AS passing FROM judged)
+SELECT record_id, source_file, line,
+       CASE WHEN len(string_split(rtrim(line, chr(9)), chr(9))) < 3 THEN 'missing_count' ELSE 'bad_count' END AS reason
+FROM by_script WHERE passing AND occ IS NULL"""
+SOURCE_FILE_SUMMARY_SQL = with_ctes(raw_records(None, None)) + """,
+by_script AS (SELECT *, CASE WHEN split_part(source_file, '/', 1) = 'heb' THEN """ + script_test("ngram", "heb") + """
+                             WHEN split_part(source_file, '/', 1) = 'lat' THEN """ + script_test("ngram", "lat") + """
+                             ELSE FALSE END AS passing FROM judged)
+SELECT source_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE passing)::BIGINT AS passing,
+       count(*) FILTER (WHERE passing AND occ IS NULL)::BIGINT AS malformed,
+       count(*) FILTER (WHERE passing AND occ IS NOT NULL)::BIGINT AS records,
+       coalesce(sum(occ) FILTER (WHERE passing AND occ IS NOT NULL), 0)::BIGINT AS n_total,
+       count(DISTINCT ngram) FILTER (WHERE passing AND occ IS NOT NULL)::BIGINT AS ngrams
+FROM by_script GROUP BY source_file"""
+REPEATED_LINES_SQL = """
+SELECT source_file, line, count(*)::BIGINT AS copies, min(record_id) AS first_record_id, max(record_id) AS last_record_id
+FROM ngram_lines GROUP BY source_file, line HAVING count(*) >= 2"""
+CONVERTED_RECORDS_SQL = """
+WITH p AS (SELECT record_id, source_file, line, string_split(line, chr(9)) AS f FROM ngram_lines)
+SELECT record_id, split_part(line, chr(9), 1) AS ngram,
+       CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN try_cast(f[2] AS INTEGER) END AS year,
+       """ + strict_bigint("f[3]") + """ AS occurrences,
+       """ + strict_bigint("f[4]") + """ AS pages,
+       """ + strict_bigint("f[5]") + """ AS volumes,
+       source_file
+FROM p"""
+HOT_CONTEXTS_SQL = with_ctes(raw_records("heb/3gram/", "heb")) + """,
+ctx AS (SELECT occurrences,
+               CASE WHEN rtrim(ngram, ' ') = '' AND ngram <> '' THEN NULL ELSE string_split(rtrim(ngram, ' '), ' ')[1] END AS w1,
+               CASE WHEN rtrim(ngram, ' ') = '' AND ngram <> '' THEN NULL ELSE string_split(rtrim(ngram, ' '), ' ')[2] END AS w2
+        FROM recs),
+tot AS (SELECT sum(occurrences) AS n FROM recs)
+SELECT w1, w2, sum(occurrences)::DOUBLE / (SELECT n FROM tot) AS share FROM ctx
+GROUP BY w1, w2 HAVING (SELECT n FROM tot) <> 0 AND sum(occurrences)::DOUBLE / (SELECT n FROM tot) >= 0.01"""
+SEQUENCEFILE_ROUNDTRIP_SQL = "SELECT record_id, line FROM ngram_lines"
 
 # Files with fewer distinct n-grams than this are counted exactly.
 EXACT_DISTINCT_BELOW = 5_000

@@ -54,6 +54,26 @@ FROM c JOIN h0 ON h0.r = c.r0 JOIN h1 ON h1.r = c.r1 LEFT JOIN h1 x ON x.r = c.r
 """
 
 
+# Bigram and four-gram models over ``documents``, each order on its own.
+DOCUMENT_OTHER_ORDERS_SQL = """
+WITH toks AS (
+  SELECT doc_id, regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+') AS w FROM documents),
+orders AS (SELECT unnest([2, 4]) AS n),
+grams AS (
+  SELECT n, doc_id, unnest(list_transform(range(1, len(w) - n + 2),
+         lambda i: array_to_string(w[i:i + n - 1], ' '))) AS ngram
+  FROM toks, orders WHERE len(w) >= n),
+c AS (
+  SELECT n, ngram, count(*) FILTER (doc_id % 2 = 0) AS r0, count(*) FILTER (doc_id % 2 <> 0) AS r1
+  FROM grams GROUP BY n, ngram),
+h0 AS (SELECT n, r0 AS r, count(*) AS k, sum(r1)::BIGINT AS t FROM c GROUP BY n, r0),
+h1 AS (SELECT n, r1 AS r, count(*) AS k, sum(r0)::BIGINT AS t FROM c GROUP BY n, r1),
+tot AS (SELECT n, sum(r0 + r1)::BIGINT AS total FROM c GROUP BY n)
+SELECT c.n::INTEGER AS n, ngram, (h0.t + h1.t)::DOUBLE / tot.total / (h0.k + h1.k) AS probability
+FROM c JOIN h0 ON h0.n = c.n AND h0.r = c.r0 JOIN h1 ON h1.n = c.n AND h1.r = c.r1 JOIN tot ON tot.n = c.n
+"""
+
+
 def documents_model(spark: SparkSession, tables_dir: str, n: int = 3, mode: str = est.INTENDED) -> DataFrame:
     """``ngram, probability`` of the order-``n`` model of the documents."""
     records = document_records(read_table(spark, tables_dir, "documents"), n)

@@ -14,12 +14,32 @@ from pyspark.sql import functions as F
 
 from twofold.operators import estimator as est
 from twofold.plans.estimate import corpus_records, estimate_records, write_table
+from twofold.plans.sql_parts import STATISTICS, raw_records, typed_records, with_ctes
 from twofold.session import new_run_dir
 from twofold.sources.corpus import read_typed_records
 from twofold.sources.text_io import write_tsv
 
 CONVERTED_TRIGRAMS = "conv/heb/3gram/"
 
+# DuckDB statements computing what the jobs below return.
+RECORDS_MODEL_SQL = with_ctes(typed_records(), STATISTICS) + "\nSELECT ngram, probability FROM model"
+RECORDS_MODEL_AS_SHIPPED_SQL = (
+    with_ctes(typed_records(), STATISTICS) + "\nSELECT ngram, probability_as_shipped AS probability FROM model"
+)
+RECORDS_MODEL_DEDUPLICATED_SQL = (
+    with_ctes(typed_records(deduplicate=True), STATISTICS) + "\nSELECT ngram, probability FROM model"
+)
+MERGED_COUNTS_SQL = with_ctes(raw_records("heb/3gram/", "heb")) + """,
+old AS (SELECT ngram, coalesce(sum(occurrences) FILTER (WHERE half = 0), 0)::BIGINT AS r0,
+               coalesce(sum(occurrences) FILTER (WHERE half = 1), 0)::BIGINT AS r1 FROM recs GROUP BY ngram),""" + typed_records().replace("recs AS", "inc_recs AS", 1) + """,
+inc AS (SELECT ngram, coalesce(sum(occurrences) FILTER (WHERE half = 0), 0)::BIGINT AS r0,
+               coalesce(sum(occurrences) FILTER (WHERE half = 1), 0)::BIGINT AS r1 FROM inc_recs GROUP BY ngram)
+SELECT coalesce(old.ngram, inc.ngram) AS ngram,
+       (coalesce(old.r0, 0) + coalesce(inc.r0, 0))::BIGINT AS r0,
+       (coalesce(old.r1, 0) + coalesce(inc.r1, 0))::BIGINT AS r1,
+       CASE WHEN old.ngram IS NULL THEN 'inserted' WHEN inc.ngram IS NULL THEN 'unchanged' ELSE 'updated' END AS status
+FROM old FULL OUTER JOIN inc ON old.ngram = inc.ngram"""
+
 
 def passing_records(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Passing typed records ``record_id, ngram, occurrences``.

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from twofold.operators import estimator as est
 from twofold.plans.corpus_reports import quarantined_lines
+from twofold.plans.records_jobs import RECORDS_MODEL_SQL
+from twofold.plans.corpus_reports import QUARANTINED_LINES_SQL
+from twofold.plans.sql_parts import STATISTICS, typed_records, with_ctes
 from twofold.session import new_run_dir
 from twofold.streaming.counts import (
     _run,
@@ -24,6 +27,15 @@ from twofold.streaming.counts import (
     stream_table,
 )
 
+# DuckDB statements computing the final tables of the jobs below.
+_RECORD_STATS = with_ctes(typed_records(), STATISTICS)
+STREAMING_COUNTS_SQL = _RECORD_STATS + "\nSELECT ngram, r0, r1 FROM c"
+STREAMING_TOTAL_SQL = _RECORD_STATS + "\nSELECT n AS n_total FROM tot"
+STREAMING_CLASSES_SQL = _RECORD_STATS + """
+SELECT 0 AS half, r, n AS value FROM h0 UNION ALL SELECT 1 AS half, r, n AS value FROM h1"""
+STREAMING_MODEL_SQL = RECORDS_MODEL_SQL
+STREAMING_QUARANTINE_SQL = QUARANTINED_LINES_SQL
+
 
 def streaming_corpus_total(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """A running ``N`` over the arriving converted Hebrew trigram records."""
