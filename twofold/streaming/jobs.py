@@ -1,7 +1,8 @@
 """Streaming jobs over arriving corpus records and corpus lines.
 
 Each job runs its stream until every file present has been processed
-(``availableNow``) and returns the final table.  Checkpoints and tables
+(``availableNow``) and returns the final table.  ``files_per_batch`` limits
+how many new files one batch takes.  Checkpoints and tables
 live in a fresh run folder under the output root; pointing a restarted job
 at the same folder resumes it without losing or recounting rows.
 """
@@ -37,29 +38,37 @@ STREAMING_MODEL_SQL = RECORDS_MODEL_SQL
 STREAMING_QUARANTINE_SQL = QUARANTINED_LINES_SQL
 
 
-def streaming_corpus_total(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def streaming_corpus_total(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """A running ``N`` over the arriving converted Hebrew trigram records."""
     run_dir = run_dir or new_run_dir(spark, "stream-total")
-    stream = stream_table(spark, tables_dir, "ngram_records")
+    stream = stream_table(spark, tables_dir, "ngram_records", files_per_batch)
     return running_total(spark, stream, f"{run_dir}/total", f"{run_dir}/checkpoint")
 
 
-def streaming_half_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def streaming_half_counts(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The counts table ``ngram, r0, r1``, updated after every batch."""
     run_dir = run_dir or new_run_dir(spark, "stream-counts")
-    stream = stream_table(spark, tables_dir, "ngram_records")
+    stream = stream_table(spark, tables_dir, "ngram_records", files_per_batch)
     return running_counts(spark, stream, f"{run_dir}/counts", f"{run_dir}/checkpoint")
 
 
-def streaming_frequency_of_frequencies(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def streaming_frequency_of_frequencies(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """``N0`` and ``N1`` kept current; emptied classes disappear."""
     run_dir = run_dir or new_run_dir(spark, "stream-classes")
-    stream = stream_table(spark, tables_dir, "ngram_records")
+    stream = stream_table(spark, tables_dir, "ngram_records", files_per_batch)
     _, classes = running_classes(spark, stream, f"{run_dir}/tables", f"{run_dir}/checkpoint")
     return est.frequency_of_frequencies(classes)
 
 
-def streaming_model_refresh(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def streaming_model_refresh(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The intended model, republished after every batch."""
     run_dir = run_dir or new_run_dir(spark, "stream-model")
     folder = f"{run_dir}/tables"
@@ -69,19 +78,21 @@ def streaming_model_refresh(spark: SparkSession, tables_dir: str, run_dir: str |
         classes = spark.read.parquet(f"{folder}/classes/v={version}")
         model_of(counts, classes).write.mode("overwrite").parquet(f"{folder}/model/v={version}")
 
-    stream = stream_table(spark, tables_dir, "ngram_records")
+    stream = stream_table(spark, tables_dir, "ngram_records", files_per_batch)
     running_classes(spark, stream, folder, f"{run_dir}/checkpoint", on_version=publish)
     return read_latest(spark, folder, "ngram string, probability double", "model")
 
 
-def streaming_line_quarantine(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def streaming_line_quarantine(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Quarantine malformed corpus lines as corpus files arrive.
 
     The file sink commits each batch once, so a restart never appends a
     line twice.
     """
     run_dir = run_dir or new_run_dir(spark, "stream-quarantine")
-    stream = stream_table(spark, tables_dir, "ngram_lines").select("record_id", "line", "source_file")
+    stream = stream_table(spark, tables_dir, "ngram_lines", files_per_batch).select("record_id", "line", "source_file")
     table = f"{run_dir}/quarantine"
     _run(quarantined_lines(stream).writeStream.format("parquet").option("path", table), f"{run_dir}/checkpoint")
     return spark.read.parquet(table).select("record_id", "source_file", "line", "reason")
