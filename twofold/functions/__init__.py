@@ -1 +1 @@
-"""functions"""
+"""Column expressions: script filters, field parsing, contexts, number text."""

@@ -119,8 +119,16 @@ def _java_double(value: float | None) -> str:
 
 @F.pandas_udf(StringType())
 def double_text(values: pd.Series) -> pd.Series:
-    """Shortest round-trip text of doubles, laid out as Java prints them."""
-    return pd.Series([_java_double(v) for v in values.tolist()], dtype=object)
+    """Shortest round-trip text of doubles, laid out as Java prints them.
+
+    Each distinct value of a batch is formatted once: a model's
+    probabilities depend only on a pair of half counts, so a batch holds
+    few distinct values.
+    """
+    present = values.dropna()
+    texts = {v: _java_double(v) for v in present.unique().tolist()}
+    out = present.map(texts).reindex(values.index)
+    return out.where(values.notna(), "NaN").astype(object)
 
 
 def java_double_text(value: float | None) -> str:

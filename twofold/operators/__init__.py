@@ -1 +1 @@
-"""operators"""
+"""DataFrame operators of the estimator and of context ranking."""

@@ -1 +1 @@
-"""sources"""
+"""Readers and writers: corpora, documents, saved runs, SequenceFiles, text."""
