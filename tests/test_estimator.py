@@ -62,7 +62,9 @@ def test_malformed_lines_are_quarantined(spark, scratch):
     ]
     model = estimate_lines(spark, raw(spark, rows), "heb", est.INTENDED, "drop", scratch)
     assert [(r.ngram, r.probability) for r in model.collect()] == [(heb("A B C"), 0.5)]
-    quarantined = sorted(r.record_id for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    from twofold.plans.estimate import quarantine_of_run
+
+    quarantined = sorted(r.record_id for r in quarantine_of_run(spark, scratch).collect())
     assert quarantined == [1, 2, 4]
 
 

@@ -284,8 +284,10 @@ def half_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Views of the model by two-word context.
 
 def hebrew_trigram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The intended model with its context words, from a fresh run."""
-    model = estimate_hebrew_trigrams(spark, tables_dir)
+    """The intended model with its context words; no result file is written."""
+    run_dir = new_run_dir(spark, "model-heb-3gram")
+    lines = read_raw_lines(spark, tables_dir, HEBREW_TRIGRAMS)
+    model = estimate_lines(spark, lines, "heb", est.INTENDED, "drop", run_dir, write_sorted_result=False)
     return ctx.with_context(model)
 
 
@@ -319,7 +321,7 @@ def context_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def result_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sorted result lines ``ngram TAB probability TAB``, written in order."""
-    model = estimate_hebrew_trigrams(spark, tables_dir)
+    model = hebrew_trigram_model(spark, tables_dir).drop("w1", "w2")
     lines = result_lines(model)
     write_lines(lines, new_run_dir(spark, "result-text"))
     return model.select("ngram", tsv_line(model, ["ngram", "probability"], trailing_tab=True).alias("line"))

@@ -3,9 +3,10 @@
 A run reads corpus records, writes three tables to its own folder on shared
 storage and returns the model:
 
-* ``quarantine``: passing lines without a usable count (Parquet);
-* ``counts``: ``ngram, r0, r1`` (Parquet), reread so later stages start
-  from a written table instead of recomputing the corpus scan;
+* ``split``: the counts ``ngram, r0, r1`` (partition ``quarantined=false``)
+  and the passing lines without a usable count (``quarantined=true``),
+  both from one aggregation over one scan of the corpus, reread so later
+  stages start from a written table;
 * ``classes``: the class statistics (Parquet, tiny);
 * ``result``: ``ngram TAB probability TAB`` lines, globally ordered by
   first word, second word and falling probability.
@@ -38,8 +39,8 @@ from twofold.operators.estimator import (
 from twofold.session import new_run_dir
 from twofold.sources.corpus import (
     corpus_of,
+    counts_with_quarantine,
     parse_lines,
-    quarantine_of,
     read_raw_lines,
     records_of,
 )
@@ -72,7 +73,7 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Seq
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def count_and_classify(spark: SparkSession, records: DataFrame, keys: Sequence[str] = (), run_dir: str | None = None) -> Statistics:
@@ -129,6 +130,7 @@ def estimate_lines(
     on_malformed: str = "drop",
     run_dir: str | None = None,
     per_corpus: bool = False,
+    write_sorted_result: bool = True,
 ) -> DataFrame:
     """The whole job on raw lines ``record_id, line, source_file``.
 
@@ -137,6 +139,10 @@ def estimate_lines(
     or stop the job (``'fail'``), in which case no counts or result folder is
     completed.  With ``per_corpus`` every corpus folder is estimated on its
     own, with the script named by its path.
+
+    The counts and the quarantine come out of one aggregation, written
+    once to ``split`` with a ``quarantined`` partition column; ``counts``
+    and ``quarantine`` are then read from it by partition.
     """
     run_dir = run_dir or new_run_dir(spark, "estimate")
     parsed = parse_lines(lines, script, by_folder=per_corpus)
@@ -144,10 +150,26 @@ def estimate_lines(
     if per_corpus:
         parsed = parsed.withColumn("corpus", corpus_of(F.col("source_file")))
         keys = ("corpus",)
-    if on_malformed == "drop":
-        quarantine_of(parsed).write.mode("error").parquet(f"{run_dir}/quarantine")
-    records = records_of(parsed, on_malformed, keys)
-    return estimate_records(spark, records, keys, mode, run_dir)
+    if on_malformed == "fail":
+        stats = count_and_classify(spark, assign_half(records_of(parsed, on_malformed, keys)), keys, run_dir)
+    elif on_malformed == "drop":
+        split = write_table(spark, counts_with_quarantine(parsed, keys), f"{run_dir}/split", ["quarantined"])
+        counts = split.where(~F.col("quarantined")).select(*keys, "ngram", "r0", "r1")
+        stats = statistics_of_counts(spark, counts, keys, run_dir)
+    else:
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
+    model = stats.model(mode).select(*keys, "ngram", "probability")
+    if write_sorted_result:
+        write_result(model, f"{run_dir}/result", keys)
+    return model
+
+
+def quarantine_of_run(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The quarantined lines of a run: ``record_id, source_file, line``."""
+    split = spark.read.parquet(f"{run_dir}/split").where(F.col("quarantined").cast("boolean"))
+    return split.select(
+        "record_id", "source_file", "line", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
+    ).drop("_copy")
 
 
 def corpus_records(spark: SparkSession, tables_dir: str, folder: str = "heb/3gram/", script: str | None = "heb") -> DataFrame:

@@ -104,6 +104,36 @@ def quarantine_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("malformed")).select("record_id", "source_file", "line")
 
 
+def counts_with_quarantine(parsed: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Counts and quarantine of parsed lines in one aggregation.
+
+    Passing lines with a count are summed per n-gram into ``r0, r1`` (the
+    half is the parity of ``record_id``); each malformed passing line
+    forms its own group, keeping ``record_id, source_file, line`` and how
+    many identical lines there were (``copies``).  ``quarantined`` tells the
+    two kinds apart.  The corpus is read once for both tables.
+    """
+    bad = F.col("malformed")
+    half = F.pmod(F.col("record_id"), F.lit(2))
+    occurrences = F.col("occurrences")
+    return (
+        parsed.where(F.col("passes"))
+        .groupBy(
+            *keys,
+            bad.alias("quarantined"),
+            F.when(~bad, F.col("ngram")).alias("ngram"),
+            F.when(bad, F.col("record_id")).alias("record_id"),
+            F.when(bad, F.col("source_file")).alias("source_file"),
+            F.when(bad, F.col("line")).alias("line"),
+        )
+        .agg(
+            F.coalesce(F.sum(F.when(half == 0, occurrences)), F.lit(0)).cast("long").alias("r0"),
+            F.coalesce(F.sum(F.when(half == 1, occurrences)), F.lit(0)).cast("long").alias("r1"),
+            F.count(F.lit(1)).alias("copies"),
+        )
+    )
+
+
 def missing_or_bad(line: Column) -> Column:
     """Why a line has no usable count: 'missing_count' or 'bad_count'.
 
