@@ -45,7 +45,36 @@ def test_rank_split_path_equals_broadcast_path(spark):
     model = with_context(spark.createDataFrame(rows, "ngram string, probability double"))
     a = sorted(repr(tuple(r)) for r in rank_within_context(model).collect())
     b = sorted(repr(tuple(r)) for r in rank_within_context(model, hot_rows=5).collect())
-    assert a == b
+    c = sorted(repr(tuple(r)) for r in rank_within_context(model, hot_values=3, hot_rows=5).collect())
+    assert a == b == c
+
+
+def test_bucketed_ranks_equal_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up model: one hot context with many distinct values, ties and NaN.
+    rows = [(f"a b {i}", rng.choice([rng.random(), 0.5, 0.25, float("nan")])) for i in range(3000)]
+    rows += [(f"c {i}", rng.random()) for i in range(50)] + [("d", 1.0), ("d", 1.0), ("d e", None)]
+    model = with_context(spark.createDataFrame(rows, "ngram string, probability double"))
+    got = {r.ngram: r.rank for r in rank_within_context(model, hot_values=10).collect()}
+    local = [(r.ngram, r.w1, r.w2, r.probability) for r in model.collect()]
+
+    def greater(p, q):
+        if p is None:
+            return False
+        if q is None:
+            return True
+        if p != p:
+            return q == q
+        return q == q and p > q
+
+    for ngram, w1, w2, p in local:
+        if p is None:
+            want = 1
+        else:
+            want = 1 + sum(1 for _, x1, x2, q in local if (x1, x2) == (w1, w2) and greater(q, p))
+        assert got[ngram] == want, ngram
 
 
 def saved(spark, rows):

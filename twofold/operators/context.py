@@ -11,9 +11,10 @@ counted per ``(context, probability)``, a window ranks those counts within
 each context, and the ranks are joined back by ``(context, probability)``.
 Within one estimate a probability depends only on the n-gram's pair of
 half counts, so a context has few distinct probabilities however many
-n-grams it holds.  The join back is skew-safe (see
-:mod:`twofold.operators.lookup`), since one ``(context, probability)`` can
-hold many rows.
+n-grams it holds; a context that still has very many (a saved model can
+hold any values) is ranked in probability buckets.  The join back is
+skew-safe (see :mod:`twofold.operators.lookup`), since one
+``(context, probability)`` can hold many rows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.functions.text import context_words
-from twofold.operators.lookup import lookup_join
+from twofold.operators.lookup import keyed_join, lookup_join
 
 
 def with_context(model: DataFrame, ngram: str = "ngram") -> DataFrame:
@@ -33,21 +34,59 @@ def with_context(model: DataFrame, ngram: str = "ngram") -> DataFrame:
     return model.withColumn("w1", w1).withColumn("w2", w2)
 
 
-def context_ranks(model: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+# Contexts with more distinct probabilities than this are ranked in buckets.
+HOT_CONTEXT_VALUES = 100_000
+# Number of probability buckets a hot context is split into.
+CONTEXT_BUCKETS = 64
+
+
+def context_ranks(
+    model: DataFrame,
+    keys: Sequence[str] = (),
+    hot_values: int = HOT_CONTEXT_VALUES,
+    buckets: int = CONTEXT_BUCKETS,
+) -> DataFrame:
     """``[keys], w1, w2, probability, rows, rank`` per distinct probability.
 
     ``rows`` is how many n-grams of the context have that probability.
     NaN counts as greater than every number and equal to NaN, as in
-    Spark's ordering; null probabilities sort last.
+    Spark's ordering; null probabilities rank 1.
+
+    A window ranks the distinct probabilities of each context.  A context
+    with more than ``hot_values`` of them is first cut into ``buckets``
+    probability ranges at approximate quantiles; each range is ranked on
+    its own and offset by the rows of the higher ranges, so no task holds
+    more than about ``1/buckets`` of one context.
     """
     k = list(keys)
-    counted = model.groupBy(*k, "w1", "w2", "probability").agg(F.count(F.lit(1)).alias("rows"))
-    higher = Window.partitionBy(*k, "w1", "w2").orderBy(F.col("probability").desc_nulls_last()).rowsBetween(
+    ctx = k + ["w1", "w2"]
+    counted = model.groupBy(*ctx, "probability").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = counted.groupBy(*ctx).agg(F.count(F.lit(1)).alias("_values"))
+    hot = sizes.where(F.col("_values") > hot_values).select(*ctx)
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = (
+        counted.join(F.broadcast(hot), ctx, "left_semi")
+        .groupBy(*ctx)
+        .agg(F.percentile_approx("probability", fractions, 10 * buckets).alias("_cuts"))
+    )
+    bucketed = keyed_join(counted, F.broadcast(cuts), ctx, "left", null_safe=True)
+    bucketed = bucketed.select(
+        *ctx, "probability", "rows",
+        F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("probability"))), F.lit(0)).alias("_bucket"),
+    )
+    inside = Window.partitionBy(*ctx, "_bucket").orderBy(F.col("probability").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    return counted.withColumn(
-        "rank", (F.lit(1) + F.coalesce(F.sum("rows").over(higher), F.lit(0))).cast("long")
-    ).withColumn("rank", F.when(F.col("probability").isNull(), F.lit(1).cast("long")).otherwise(F.col("rank")))
+    totals = bucketed.groupBy(*ctx, "_bucket").agg(F.sum("rows").alias("_bucket_rows"))
+    above = Window.partitionBy(*ctx).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*ctx, "_bucket", F.coalesce(F.sum("_bucket_rows").over(above), F.lit(0)).alias("_offset"))
+    ranked = bucketed.withColumn("_local", F.coalesce(F.sum("rows").over(inside), F.lit(0)))
+    joined = keyed_join(ranked, offsets, ctx + ["_bucket"], "inner", null_safe=True)
+    rank = (F.lit(1) + F.col("_local") + F.col("_offset")).cast("long")
+    return joined.select(
+        *ctx, "probability", "rows",
+        F.when(F.col("probability").isNull(), F.lit(1).cast("long")).otherwise(rank).alias("rank"),
+    )
 
 
 def attach_rank(model: DataFrame, ranks: DataFrame, keys: Sequence[str] = (), **lookup_options) -> DataFrame:
@@ -58,9 +97,10 @@ def attach_rank(model: DataFrame, ranks: DataFrame, keys: Sequence[str] = (), **
     )
 
 
-def rank_within_context(model: DataFrame, keys: Sequence[str] = (), **lookup_options) -> DataFrame:
+def rank_within_context(model: DataFrame, keys: Sequence[str] = (), hot_values: int = HOT_CONTEXT_VALUES,
+                        **lookup_options) -> DataFrame:
     """Every row of a model (with ``w1, w2``) plus its ``rank``."""
-    return attach_rank(model, context_ranks(model, keys), keys, **lookup_options)
+    return attach_rank(model, context_ranks(model, keys, hot_values), keys, **lookup_options)
 
 
 def top_continuations(model: DataFrame, k: int = 5, keys: Sequence[str] = (), **lookup_options) -> DataFrame:

@@ -25,7 +25,8 @@ MAX_BROADCAST_ROWS = 2_000_000
 HOT_ROWS = 1_000_000
 
 
-def _join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+def keyed_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    """Equi-join on named columns; with ``null_safe``, null keys match null keys."""
     if not null_safe:
         return big.join(small, list(on), how)
     renamed = small.select(
@@ -58,10 +59,10 @@ def lookup_join(
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     if small_rows is not None and small_rows <= max_broadcast_rows:
-        return _join(big, F.broadcast(small.drop(weight)), on, how, null_safe)
+        return keyed_join(big, F.broadcast(small.drop(weight)), on, how, null_safe)
     hot = small.where(F.col(weight) >= hot_rows).drop(weight)
     cold = small.where(~(F.col(weight) >= hot_rows) | F.col(weight).isNull()).drop(weight)
-    hot_part = _join(big, F.broadcast(hot), on, "inner", null_safe)
-    rest = _join(big, F.broadcast(hot.select(*on)), on, "left_anti", null_safe)
-    cold_part = _join(rest, cold, on, how, null_safe)
+    hot_part = keyed_join(big, F.broadcast(hot), on, "inner", null_safe)
+    rest = keyed_join(big, F.broadcast(hot.select(*on)), on, "left_anti", null_safe)
+    cold_part = keyed_join(rest, cold, on, how, null_safe)
     return hot_part.unionByName(cold_part)
