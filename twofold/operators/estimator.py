@@ -12,7 +12,7 @@ Per count value ``r`` (a *class*):
 ``((T01[r0] + T10[r1]) / N) / (N0[r0] + N1[r1])`` in doubles, divided in
 that order; null when ``N`` is 0.  The *as shipped* variant divides by
 ``N0[r0] + N1[r0]`` instead, ``N1[r0]`` being 0 when no n-gram has
-``r1 = r0``; it reproduces the numbers of the original job.  Neither
+``r1 = r0``; it gives numbers comparable with saved runs that used it.  Neither
 model sums to 1.
 
 Every operator takes optional ``keys``: extra grouping columns (a corpus,

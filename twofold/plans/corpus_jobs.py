@@ -18,7 +18,9 @@ from twofold.operators import estimator as est
 from twofold.plans.estimate import (
     corpus_records,
     corpus_statistics,
+    count_and_classify,
     estimate_lines,
+    records_of_folders,
     result_lines,
 )
 from twofold.plans.sql_parts import (
@@ -90,11 +92,11 @@ WITH lines AS (SELECT record_id, line, source_file,
                       array_to_string(string_split(source_file, '/')[1:2], '/') AS corpus,
                       split_part(source_file, '/', 1) AS script FROM ngram_lines),
 parsed AS (SELECT *, split_part(line, chr(9), 1) AS ngram, string_split(line, chr(9))[3] AS f2 FROM lines),
-judged AS (SELECT *, CASE WHEN script = 'heb' THEN """ + script_test("ngram", "heb") + """
+checked AS (SELECT *, CASE WHEN script = 'heb' THEN """ + script_test("ngram", "heb") + """
                           WHEN script = 'lat' THEN """ + script_test("ngram", "lat") + """
                           ELSE FALSE END AS passes,
                   """ + strict_bigint("f2") + """ AS occ FROM parsed),
-recs AS (SELECT corpus, ngram, occ, CASE WHEN record_id % 2 = 0 THEN 0 ELSE 1 END AS half FROM judged WHERE passes AND occ IS NOT NULL),
+recs AS (SELECT corpus, ngram, occ, CASE WHEN record_id % 2 = 0 THEN 0 ELSE 1 END AS half FROM checked WHERE passes AND occ IS NOT NULL),
 c AS (SELECT corpus, ngram, coalesce(sum(occ) FILTER (WHERE half = 0), 0)::BIGINT AS r0,
              coalesce(sum(occ) FILTER (WHERE half = 1), 0)::BIGINT AS r1 FROM recs GROUP BY corpus, ngram),
 h0 AS (SELECT corpus, r0 AS r, count(*) AS n, sum(r1)::BIGINT AS t FROM c GROUP BY corpus, r0),
@@ -121,7 +123,7 @@ def estimate_hebrew_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def estimate_hebrew_trigrams_as_shipped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same job dividing by ``N0[r0] + N1[r0]``, the original job's numbers."""
+    """The same job dividing by ``N0[r0] + N1[r0]``, as the saved runs did."""
     return estimate_folder(spark, tables_dir, HEBREW_TRIGRAMS, "heb", est.AS_SHIPPED)
 
 
@@ -325,3 +327,47 @@ def result_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = result_lines(model)
     write_lines(lines, new_run_dir(spark, "result-text"))
     return model.select("ngram", tsv_line(model, ["ngram", "probability"], trailing_tab=True).alias("line"))
+
+
+# Per-corpus diagnostics.
+
+CORPUS_MASS_SQL = """
+WITH lines AS (SELECT record_id, line, source_file,
+                      array_to_string(string_split(source_file, '/')[1:2], '/') AS corpus,
+                      split_part(source_file, '/', 1) AS script FROM ngram_lines),
+parsed AS (SELECT *, split_part(line, chr(9), 1) AS ngram, string_split(line, chr(9))[3] AS f2 FROM lines),
+checked AS (SELECT *, CASE WHEN script = 'heb' THEN """ + script_test("ngram", "heb") + """
+                           WHEN script = 'lat' THEN """ + script_test("ngram", "lat") + """
+                           ELSE FALSE END AS passes,
+                   """ + strict_bigint("f2") + """ AS occ FROM parsed),
+recs AS (SELECT corpus, ngram, occ, CASE WHEN record_id % 2 = 0 THEN 0 ELSE 1 END AS half FROM checked WHERE passes AND occ IS NOT NULL),
+c AS (SELECT corpus, ngram, coalesce(sum(occ) FILTER (WHERE half = 0), 0)::BIGINT AS r0,
+             coalesce(sum(occ) FILTER (WHERE half = 1), 0)::BIGINT AS r1 FROM recs GROUP BY corpus, ngram),
+h0 AS (SELECT corpus, r0 AS r, count(*) AS n, sum(r1)::BIGINT AS t FROM c GROUP BY corpus, r0),
+h1 AS (SELECT corpus, r1 AS r, count(*) AS n, sum(r0)::BIGINT AS t FROM c GROUP BY corpus, r1),
+tot AS (SELECT corpus, sum(r0 + r1)::BIGINT AS n FROM c GROUP BY corpus)
+SELECT c.corpus, count(*)::BIGINT AS ngrams, any_value(tot.n) AS n_total,
+       sum(CASE WHEN tot.n <> 0 THEN (h0.t + h1.t)::DOUBLE / tot.n / (h0.n + h1.n) END) AS mass_intended,
+       sum(CASE WHEN tot.n <> 0 THEN (h0.t + h1.t)::DOUBLE / tot.n / (h0.n + coalesce(x.n, 0)) END) AS mass_as_shipped
+FROM c JOIN h0 ON h0.corpus = c.corpus AND h0.r = c.r0 JOIN h1 ON h1.corpus = c.corpus AND h1.r = c.r1
+LEFT JOIN h1 x ON x.corpus = c.corpus AND x.r = c.r0 JOIN tot ON tot.corpus = c.corpus
+GROUP BY c.corpus"""
+
+
+def corpus_mass_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus folder: n-grams, ``N`` and the total mass of both models.
+
+    Every folder is estimated on its own (its own script, halves and
+    classes), and both divisors are applied to the same lookups, so one
+    pass shows how far each corpus's model is from summing to 1.
+    """
+    stats = count_and_classify(spark, records_of_folders(spark, tables_dir), ("corpus",), new_run_dir(spark, "corpus-mass"))
+    lookup = stats.lookup()
+    tr = (F.col("t01") + F.col("t10")).cast("double")
+    valid = F.col("n_total") != 0
+    return lookup.groupBy("corpus").agg(
+        F.count(F.lit(1)).alias("ngrams"),
+        F.first("n_total").alias("n_total"),
+        F.sum(F.when(valid, tr / F.col("n_total") / (F.col("n0") + F.col("n1")))).alias("mass_intended"),
+        F.sum(F.when(valid, tr / F.col("n_total") / (F.col("n0") + F.col("n1_at_r0")))).alias("mass_as_shipped"),
+    )

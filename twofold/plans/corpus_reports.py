@@ -32,14 +32,14 @@ HEBREW_START_FILTER_SQL = (
 QUARANTINED_LINES_SQL = with_ctes(raw_records(None, None)) + """,
 by_script AS (SELECT *, CASE WHEN split_part(source_file, '/', 1) = 'heb' THEN """ + script_test("ngram", "heb") + """
                              WHEN split_part(source_file, '/', 1) = 'lat' THEN """ + script_test("ngram", "lat") + """
-                             ELSE FALSE END AS passing FROM judged)
+                             ELSE FALSE END AS passing FROM checked)
 SELECT record_id, source_file, line,
        CASE WHEN len(string_split(rtrim(line, chr(9)), chr(9))) < 3 THEN 'missing_count' ELSE 'bad_count' END AS reason
 FROM by_script WHERE passing AND occ IS NULL"""
 SOURCE_FILE_SUMMARY_SQL = with_ctes(raw_records(None, None)) + """,
 by_script AS (SELECT *, CASE WHEN split_part(source_file, '/', 1) = 'heb' THEN """ + script_test("ngram", "heb") + """
                              WHEN split_part(source_file, '/', 1) = 'lat' THEN """ + script_test("ngram", "lat") + """
-                             ELSE FALSE END AS passing FROM judged)
+                             ELSE FALSE END AS passing FROM checked)
 SELECT source_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE passing)::BIGINT AS passing,
        count(*) FILTER (WHERE passing AND occ IS NULL)::BIGINT AS malformed,
        count(*) FILTER (WHERE passing AND occ IS NOT NULL)::BIGINT AS records,

@@ -9,13 +9,12 @@ statistics and the probability formula.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twofold.operators import estimator as est
 from twofold.plans.estimate import estimate_records
 from twofold.session import new_run_dir
 from twofold.sources.corpus import read_table
-from twofold.sources.documents import document_records
+from twofold.sources.documents import document_records, document_records_by_order
 
 # The intended trigram model over ``documents``, for DuckDB.
 DOCUMENT_TRIGRAM_MODEL_SQL = """
@@ -95,8 +94,5 @@ def documents_other_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both orders run as one plan, keyed by ``n``, so they never mix.
     """
-    docs = read_table(spark, tables_dir, "documents")
-    records = document_records(docs, 2).withColumn("n", F.lit(2)).unionByName(
-        document_records(docs, 4).withColumn("n", F.lit(4))
-    ).select("n", "record_id", "ngram", "occurrences")
+    records = document_records_by_order(read_table(spark, tables_dir, "documents"), (2, 4))
     return estimate_records(spark, records, ("n",), est.INTENDED, new_run_dir(spark, "documents-other-orders"))

@@ -180,3 +180,14 @@ def corpus_records(spark: SparkSession, tables_dir: str, folder: str = "heb/3gra
 
 def corpus_statistics(spark: SparkSession, tables_dir: str, folder: str = "heb/3gram/", script: str | None = "heb") -> Statistics:
     return count_and_classify(spark, corpus_records(spark, tables_dir, folder, script), (), new_run_dir(spark, "statistics"))
+
+
+def records_of_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every corpus folder, keyed by ``corpus``, with their half.
+
+    Each line is filtered by its folder's script; malformed lines are left
+    out.
+    """
+    parsed = parse_lines(read_raw_lines(spark, tables_dir), by_folder=True)
+    parsed = parsed.withColumn("corpus", corpus_of(F.col("source_file")))
+    return assign_half(records_of(parsed, "drop", ("corpus",)))

@@ -28,15 +28,15 @@ def strict_bigint(text: str) -> str:
 
 
 def raw_records(folder: str | None, script: str | None) -> str:
-    """CTEs ``judged`` (every line, parsed) and ``recs`` (valid records with half)."""
+    """CTEs ``checked`` (every line, parsed) and ``recs`` (valid records with half)."""
     where = f"WHERE starts_with(source_file, '{folder}')" if folder else ""
     return f"""
 lines AS (SELECT record_id, line, source_file FROM ngram_lines {where}),
 parsed AS (SELECT record_id, line, source_file, split_part(line, chr(9), 1) AS ngram,
                   string_split(line, chr(9))[3] AS f2 FROM lines),
-judged AS (SELECT *, {script_test('ngram', script)} AS passes, {strict_bigint('f2')} AS occ FROM parsed),
+checked AS (SELECT *, {script_test('ngram', script)} AS passes, {strict_bigint('f2')} AS occ FROM parsed),
 recs AS (SELECT record_id, ngram, occ AS occurrences, CASE WHEN record_id % 2 = 0 THEN 0 ELSE 1 END AS half
-         FROM judged WHERE passes AND occ IS NOT NULL)"""
+         FROM checked WHERE passes AND occ IS NOT NULL)"""
 
 
 def typed_records(folder: str = "conv/heb/3gram/", deduplicate: bool = False) -> str:

@@ -35,13 +35,42 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents
 
 
-def document_records(documents: DataFrame, n: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Records ``record_id, ngram, occurrences`` of every n-token window."""
-    if n < 1:
-        raise ValueError("n must be at least 1")
+def document_records_by_order(
+    documents: DataFrame, orders=(3,), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Records ``n, record_id, ngram, occurrences`` of every window, per order.
+
+    Each document is tokenized once, whatever the number of orders.  The
+    windows come from zipping shifted slices of the token array, so each
+    exploded row holds the next few tokens and the n-grams are plain column
+    expressions.  Slices are as long as the windows of the smallest order;
+    a longer order's window exists where its last token does.  Documents
+    with fewer than ``n`` tokens give no records of order ``n``.
+    """
+    orders = sorted(set(orders))
+    if not orders or orders[0] < 1:
+        raise ValueError("orders must be at least 1")
+    low, high = orders[0], orders[-1]
     toks = spread(documents.select(id_column, text_column)).select(
         F.col(id_column).alias("record_id"), tokens(F.col(text_column)).alias("w")
-    ).where(F.size("w") >= n)
-    starts = F.sequence(F.lit(1), F.size("w") - F.lit(n - 1))
-    windows = F.transform(starts, lambda i: F.array_join(F.slice("w", i, n), " "))
-    return toks.select("record_id", F.explode(windows).alias("ngram"), F.lit(1).cast("long").alias("occurrences"))
+    ).where(F.size("w") >= low)
+    windows = F.size("w") - F.lit(low - 1)
+    shifted = [F.slice("w", F.lit(i + 1), windows) for i in range(high)]
+    rows = toks.select("record_id", F.explode(F.arrays_zip(*shifted)).alias("z"))
+    words = [F.col("z")[str(i)] for i in range(high)]
+    grams = [
+        F.when(words[n - 1].isNotNull(), F.struct(F.lit(n).alias("n"), F.concat_ws(" ", *words[:n]).alias("ngram")))
+        for n in orders
+    ]
+    if len(grams) == 1:
+        picked = rows.select(grams[0].alias("g"), "record_id")
+    else:
+        picked = rows.select(F.explode(F.array(*grams)).alias("g"), "record_id")
+    return picked.where(F.col("g").isNotNull()).select(
+        "g.n", "record_id", "g.ngram", F.lit(1).cast("long").alias("occurrences")
+    )
+
+
+def document_records(documents: DataFrame, n: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Records ``record_id, ngram, occurrences`` of every n-token window."""
+    return document_records_by_order(documents, (n,), id_column, text_column).drop("n")
