@@ -92,3 +92,11 @@ def test_saved_fields_drop_trailing_empty(spark):
     df = spark.createDataFrame(cases, "line string, n int")
     for r in df.select("n", F.size(saved_fields(F.col("line"))).alias("k")).collect():
         assert r.k == r.n
+
+
+def test_double_text_keeps_signed_zero_apart(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (None,), (float("nan"),), (0.5,)], "p double").coalesce(1)
+    from twofold.functions.text import double_text
+
+    got = [r.s for r in df.select(double_text(F.col("p")).alias("s")).collect()]
+    assert got == ["0.0", "-0.0", "NaN", "NaN", "0.5"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -127,8 +128,12 @@ def double_text(values: pd.Series) -> pd.Series:
     """
     present = values.dropna()
     texts = {v: _java_double(v) for v in present.unique().tolist()}
-    out = present.map(texts).reindex(values.index)
-    return out.where(values.notna(), "NaN").astype(object)
+    out = present.map(texts)
+    zeros = present == 0.0
+    if zeros.any():
+        # 0.0 and -0.0 are one dictionary key but print differently.
+        out[zeros] = np.where(np.signbit(present[zeros].to_numpy()), "-0.0", "0.0")
+    return out.reindex(values.index).where(values.notna(), "NaN").astype(object)
 
 
 def java_double_text(value: float | None) -> str:
