@@ -159,3 +159,12 @@ def test_model_plan_has_no_sort_merge_join_or_python(spark, data_dir, scratch, c
     assert "SortMergeJoin" not in plan
     assert "BroadcastHashJoin" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_attach_class_stat_defaults_to_zero(spark):
+    counts = spark.createDataFrame([("g", 1, 0), ("h", 3, 0)], "ngram string, r0 long, r1 long")
+    stat = spark.createDataFrame([(1, 7), (9, 8)], "r long, value long")
+    got = sorted(map(tuple, est.attach_class_stat(counts, stat, 0).collect()))
+    assert got == [("g", 7), ("h", 0)]
+    split = sorted(map(tuple, est.attach_class_stat(counts, stat, 0, stat_rows=10**9).collect()))
+    assert split == got

@@ -95,3 +95,19 @@ def test_saved_models_read_any_width(spark):
     got = {r.ngram: r.probability for r in good.collect()}
     assert got["a"] == 6.5e-4 and got["b"] != got["b"] and got["e"] == 0.5 and len(got) == 3
     assert sorted(r.line for r in bad.collect()) == ["c", "d\tx"]
+
+
+def test_read_table_tsv_folder(spark, scratch):
+    from twofold.sources.saved import read_table_tsv
+
+    folder = f"{scratch}/Split"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/part-r-00000", "w") as out:
+        out.write("g\t1\t2\nh\t1\nk\t1\t2\t\nm\t1\t2\t3\nn\tx\t1\n")
+    with open(f"{folder}/_leftover", "w") as out:
+        out.write("z\t9\t9\n")
+    rows, quarantine = read_table_tsv(spark, folder, "counts", run_id="r")
+    assert sorted((r.ngram, r.r0, r.r1) for r in rows.collect()) == [("g", 1, 2), ("k", 1, 2)]
+    assert [r.line for r in quarantine.collect()] == ["n\tx\t1"]

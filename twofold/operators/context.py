@@ -77,12 +77,17 @@ def context_ranks(
     inside = Window.partitionBy(*ctx, "_bucket").orderBy(F.col("probability").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    totals = bucketed.groupBy(*ctx, "_bucket").agg(F.sum("rows").alias("_bucket_rows"))
+    ranked = bucketed.withColumn("_local", F.coalesce(F.sum("rows").over(inside), F.lit(0)))
+    # Offsets exist only for hot contexts: at most buckets rows each, and
+    # hot contexts number at most the counted rows over hot_values.
+    totals = (
+        keyed_join(bucketed, F.broadcast(hot), ctx, "left_semi", null_safe=True)
+        .groupBy(*ctx, "_bucket").agg(F.sum("rows").alias("_bucket_rows"))
+    )
     above = Window.partitionBy(*ctx).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*ctx, "_bucket", F.coalesce(F.sum("_bucket_rows").over(above), F.lit(0)).alias("_offset"))
-    ranked = bucketed.withColumn("_local", F.coalesce(F.sum("rows").over(inside), F.lit(0)))
-    joined = keyed_join(ranked, offsets, ctx + ["_bucket"], "inner", null_safe=True)
-    rank = (F.lit(1) + F.col("_local") + F.col("_offset")).cast("long")
+    joined = keyed_join(ranked, F.broadcast(offsets), ctx + ["_bucket"], "left", null_safe=True)
+    rank = (F.lit(1) + F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long")
     return joined.select(
         *ctx, "probability", "rows",
         F.when(F.col("probability").isNull(), F.lit(1).cast("long")).otherwise(rank).alias("rank"),

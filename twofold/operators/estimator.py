@@ -168,6 +168,30 @@ def class_lookup(
     return lookup_join(step, by_r1.where(F.col("_weight") > 0), k + ["r1"], "_weight", class_rows, **lookup_options)
 
 
+def attach_class_stat(
+    counts: DataFrame, stat: DataFrame, half: int, keys: Sequence[str] = (), stat_rows: int | None = None
+) -> DataFrame:
+    """Look up one class statistic for every n-gram: ``[keys], ngram, value``.
+
+    ``stat`` holds ``[keys], r, value`` (one of ``N0, N1, T01, T10``); the
+    n-gram's ``r0`` (``half=0``) or ``r1`` (``half=1``) picks the class.  A
+    class missing from ``stat`` gives 0, and classes no n-gram has give no
+    row.  The statistic is broadcast when ``stat_rows`` (counted when not
+    given) is small; otherwise heavy classes are broadcast and the rest
+    joined by a shuffle, weighted by how many n-grams fall in each class.
+    """
+    k = _k(keys)
+    column = "r0" if half == 0 else "r1"
+    used = counts.groupBy(*k, F.col(column).alias("r")).agg(F.count(F.lit(1)).alias("_weight"))
+    table = stat.groupBy(*k, "r").agg(F.sum("value").alias("value")).join(used, k + ["r"], "inner")
+    if stat_rows is None:
+        stat_rows = stat.count()
+    looked = lookup_join(
+        counts.select(*k, "ngram", F.col(column).alias("r")), table, k + ["r"], "_weight", stat_rows, how="left"
+    )
+    return looked.select(*k, "ngram", F.coalesce(F.col("value"), F.lit(0)).cast("long").alias("value"))
+
+
 def direction_sums(lookup: DataFrame, mode: str = INTENDED) -> DataFrame:
     """Add ``nr`` and ``tr``: the two directions of each statistic summed."""
     if mode not in MODES:

@@ -22,6 +22,7 @@ from twofold.plans.estimate import (
     estimate_lines,
     records_of_folders,
     result_lines,
+    write_table,
 )
 from twofold.plans.sql_parts import (
     CONTEXT,
@@ -298,13 +299,19 @@ def context_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def context_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every n-gram with its rank in its context; also written in order."""
+    """Every n-gram with its rank in its context; also written in order.
+
+    The ranked table is written once; the ordered text and the returned
+    rows are both read from it.
+    """
+    run_dir = new_run_dir(spark, "context-order")
     ranked = ctx.rank_within_context(hebrew_trigram_model(spark, tables_dir))
-    ordered = ranked.orderBy(*ctx.context_order())
+    table = write_table(spark, ranked.select("ngram", "w1", "w2", "probability", "rank"), f"{run_dir}/ranked")
+    ordered = table.orderBy(*ctx.context_order())
     ordered.select(tsv_line(ordered, ["ngram", "probability"], trailing_tab=True).alias("line")).write.text(
-        new_run_dir(spark, "context-order")
+        f"{run_dir}/result"
     )
-    return ranked.select("ngram", "w1", "w2", "probability", "rank")
+    return table
 
 
 def likeliest_continuation(spark: SparkSession, tables_dir: str) -> DataFrame:
