@@ -88,3 +88,17 @@ def default_parallelism(spark: SparkSession) -> int:
         return int(spark.sparkContext.defaultParallelism)
     except Exception:
         return int(_conf(spark, "spark.sql.shuffle.partitions") or 8)
+
+
+def spread(df):
+    """Spread a frame over the cluster when it has fewer partitions than cores.
+
+    A small table stored in a few large row groups is read by a few tasks,
+    which then do all of the per-row work (parsing, tokenizing) alone.
+    Inputs that already arrive in enough partitions are left as they are,
+    so large inputs are never shuffled here.
+    """
+    wanted = default_parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df

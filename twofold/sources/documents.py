@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.session import default_parallelism
+from twofold.session import spread
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
@@ -22,19 +22,6 @@ def tokens(text):
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Spread documents over the cluster when the input has few partitions.
-
-    A single large Parquet row group is read by one task; the windows of
-    every document would then be built in that task.  Inputs that already
-    arrive in enough partitions are left as they are.
-    """
-    wanted = default_parallelism(documents.sparkSession)
-    if documents.rdd.getNumPartitions() < wanted:
-        return documents.repartition(wanted)
-    return documents
-
-
 def document_records_by_order(
     documents: DataFrame, orders=(3,), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
