@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import GOLDEN_CLASSES, GOLDEN_MODEL, GOLDEN_RECORDS, golden_lines, heb
+from helpers import GOLDEN_CLASSES, GOLDEN_MODEL, golden_lines, heb
 from twofold.operators import estimator as est
 from twofold.plans.estimate import count_and_classify, estimate_lines, estimate_records
 from twofold.sources.corpus import parse_lines, records_of

@@ -1,7 +1,6 @@
 """Text, SequenceFile and saved-table formats."""
 import glob
 
-from pyspark.sql import functions as F
 
 from twofold.operators.context import context_order, rank_within_context, with_context
 from twofold.plans.estimate import write_result

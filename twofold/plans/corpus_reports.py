@@ -22,7 +22,7 @@ from twofold.sources.corpus import (
     read_raw_lines,
 )
 from twofold.functions.text import first_field
-from twofold.plans.sql_parts import STATISTICS, raw_records, script_test, strict_bigint, with_ctes
+from twofold.plans.sql_parts import raw_records, script_test, strict_bigint, with_ctes
 
 # DuckDB statements computing what the jobs below return.
 HEBREW_START_FILTER_SQL = (

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from twofold.functions.scripts import passes_folder_script, passes_script
 from twofold.functions.text import first_field, raw_fields, field, strict_int, strict_long
-from twofold.session import spread
 
 RAW_COLUMNS = ("record_id", "line", "source_file")
 
@@ -48,7 +47,7 @@ def read_raw_lines(spark: SparkSession, tables_dir: str, folder: str | None = No
     lines = read_table(spark, tables_dir, "ngram_lines").select(*RAW_COLUMNS)
     if folder is not None:
         lines = lines.where(F.col("source_file").startswith(folder))
-    return spread(lines)
+    return lines
 
 
 def parse_lines(lines: DataFrame, script: str | None = "heb", by_folder: bool = False) -> DataFrame:
@@ -170,6 +169,6 @@ def read_typed_records(
     records = read_table(spark, tables_dir, "ngram_records")
     if folder is not None:
         records = records.where(F.col("source_file").startswith(folder))
-    return spread(records).withColumn("passes", passes_script(F.col("ngram"), script)).withColumn(
+    return records.withColumn("passes", passes_script(F.col("ngram"), script)).withColumn(
         "malformed", F.col("passes") & F.col("occurrences").isNull()
     )

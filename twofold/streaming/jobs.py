@@ -10,7 +10,6 @@ at the same folder resumes it without losing or recounting rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twofold.operators import estimator as est
 from twofold.plans.corpus_reports import quarantined_lines
