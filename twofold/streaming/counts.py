@@ -11,9 +11,9 @@ double-counts rows:
 * the counts table is a stateful aggregation per n-gram whose updated rows
   are merged into the table after each batch;
 * the class statistics and the model are kept by a batch function that
-  reads the counts of the n-grams a batch touches, moves each of them out
-  of its old class and into its new one, and writes new versions of the
-  counts and class tables.  Versions are numbered by batch, so a batch that
+  joins the batch's changes to the counts once (a full outer join by
+  n-gram), moves each touched n-gram out of its old class and into its new
+  one, and writes new versions of the counts and class tables.  Versions are numbered by batch, so a batch that
   is run again after a failure rewrites the same version from the same
   previous one.
 """
@@ -137,29 +137,38 @@ def maintain_classes(spark: SparkSession, folder: str, on_version: Callable[[int
     counts_dir, classes_dir = f"{folder}/counts", f"{folder}/classes"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta = est.half_counts(batch).persist()
+        delta = est.half_counts(batch).select(
+            "ngram", F.col("r0").alias("_d0"), F.col("r1").alias("_d1")
+        )
         previous = latest_version(spark, folder, before=batch_id)
         if previous is None:
-            old = spark.createDataFrame([], "ngram string, r0 bigint, r1 bigint")
+            current = spark.createDataFrame([], "ngram string, r0 bigint, r1 bigint")
             old_classes = spark.createDataFrame([], "r bigint, n0 bigint, n1 bigint, t01 bigint, t10 bigint")
-            rest = old
         else:
             current = spark.read.parquet(f"{counts_dir}/v={previous}")
             old_classes = spark.read.parquet(f"{classes_dir}/v={previous}")
-            old = current.join(delta.select("ngram"), "ngram", "left_semi")
-            rest = current.join(delta.select("ngram"), "ngram", "left_anti")
-        new = (
-            old.unionByName(delta).groupBy("ngram")
-            .agg(F.sum("r0").cast("long").alias("r0"), F.sum("r1").cast("long").alias("r1"))
-        )
+        # One join gives every n-gram's old counts and its change in this batch.
+        joined = current.join(delta, "ngram", "full_outer").select(
+            "ngram",
+            "r0",
+            "r1",
+            (F.coalesce("r0", F.lit(0)) + F.coalesce("_d0", F.lit(0))).cast("long").alias("_n0"),
+            (F.coalesce("r1", F.lit(0)) + F.coalesce("_d1", F.lit(0))).cast("long").alias("_n1"),
+            F.col("_d0").isNotNull().alias("_touched"),
+        ).persist()
+        touched = joined.where("_touched")
+        old = touched.where(F.col("r0").isNotNull()).select("ngram", "r0", "r1")
+        new = touched.select("ngram", F.col("_n0").alias("r0"), F.col("_n1").alias("r1"))
         classes = (
             old_classes.unionByName(class_moves(old, new))
             .groupBy("r").agg(*[F.sum(c).cast("long").alias(c) for c in ("n0", "n1", "t01", "t10")])
             .where((F.col("n0") != 0) | (F.col("n1") != 0))
         )
-        rest.unionByName(new).write.mode("overwrite").parquet(f"{counts_dir}/v={batch_id}")
+        joined.select("ngram", F.col("_n0").alias("r0"), F.col("_n1").alias("r1")).write.mode("overwrite").parquet(
+            f"{counts_dir}/v={batch_id}"
+        )
         classes.write.mode("overwrite").parquet(f"{classes_dir}/v={batch_id}")
-        delta.unpersist()
+        joined.unpersist()
         if on_version is not None:
             on_version(batch_id)
         commit_version(spark, folder, batch_id)
