@@ -3,7 +3,10 @@
 The documents are turned into n-gram records (see
 :mod:`twofold.sources.documents`), with no script filter, and estimated
 like any corpus: half by the parity of the document id, then the class
-statistics and the probability formula.
+statistics and the probability formula.  The counts and class tables are
+written; the model is returned unsorted, since these jobs answer queries
+rather than export a result file (``plans.estimate.write_result`` sorts
+and writes one when wanted).
 """
 
 from __future__ import annotations
@@ -76,7 +79,8 @@ FROM c JOIN h0 ON h0.n = c.n AND h0.r = c.r0 JOIN h1 ON h1.n = c.n AND h1.r = c.
 def documents_model(spark: SparkSession, tables_dir: str, n: int = 3, mode: str = est.INTENDED) -> DataFrame:
     """``ngram, probability`` of the order-``n`` model of the documents."""
     records = document_records(read_table(spark, tables_dir, "documents"), n)
-    return estimate_records(spark, records, (), mode, new_run_dir(spark, f"documents-{n}gram-{mode}"))
+    run_dir = new_run_dir(spark, f"documents-{n}gram-{mode}")
+    return estimate_records(spark, records, (), mode, run_dir, write_sorted_result=False)
 
 
 def documents_trigram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,4 +99,5 @@ def documents_other_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both orders run as one plan, keyed by ``n``, so they never mix.
     """
     records = document_records_by_order(read_table(spark, tables_dir, "documents"), (2, 4))
-    return estimate_records(spark, records, ("n",), est.INTENDED, new_run_dir(spark, "documents-other-orders"))
+    run_dir = new_run_dir(spark, "documents-other-orders")
+    return estimate_records(spark, records, ("n",), est.INTENDED, run_dir, write_sorted_result=False)
