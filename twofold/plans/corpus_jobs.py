@@ -134,10 +134,12 @@ def estimate_hebrew_trigrams_strict(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def estimate_hebrew_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job on the Hebrew bigram folder; the n-gram is an opaque key."""
     return estimate_folder(spark, tables_dir, "heb/2gram/", "heb")
 
 
 def estimate_hebrew_fourgrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job on the Hebrew four-gram folder; results still sort by two words."""
     return estimate_folder(spark, tables_dir, "heb/4gram/", "heb")
 
 
@@ -152,7 +154,12 @@ def estimate_unfiltered_trigrams(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def estimate_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every corpus folder estimated on its own, in one plan."""
+    """Every corpus folder estimated on its own, in one plan.
+
+    The corpus is the file path up to its second '/', and its first piece
+    names the script filter.  Counts, classes and ``N`` are keyed by corpus,
+    and the sorted result is written as one folder per corpus.
+    """
     run_dir = new_run_dir(spark, "estimate-per-corpus")
     return estimate_lines(spark, read_raw_lines(spark, tables_dir), None, est.INTENDED, "drop", run_dir, per_corpus=True)
 
