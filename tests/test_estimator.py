@@ -168,3 +168,15 @@ def test_attach_class_stat_defaults_to_zero(spark):
     assert got == [("g", 7), ("h", 0)]
     split = sorted(map(tuple, est.attach_class_stat(counts, stat, 0, stat_rows=10**9).collect()))
     assert split == got
+
+
+def test_corpus_scan_pushes_folder_filter_and_prunes_columns(spark, data_dir, capsys):
+    from twofold.plans.estimate import corpus_records
+
+    counts = est.half_counts(corpus_records(spark, f"{data_dir}/sf0.001"))
+    capsys.readouterr()
+    counts.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "StringStartsWith(source_file,heb/3gram/)" in plan
+    assert "ReadSchema: struct<record_id:bigint,line:string,source_file:string>" in plan
+    assert plan.count("Exchange (") == 1
