@@ -100,3 +100,20 @@ def test_double_text_keeps_signed_zero_apart(spark):
 
     got = [r.s for r in df.select(double_text(F.col("p")).alias("s")).collect()]
     assert got == ["0.0", "-0.0", "NaN", "NaN", "0.5"]
+
+
+def test_hebrew_filter_matches_rule_on_random_text(spark):
+    import random
+    import re
+
+    # The rule, as a Python full match: optional ASCII digits and one ASCII
+    # white-space character, a Hebrew letter, then no line terminator.
+    rule = re.compile("(?:[0-9]*[ \t\n\x0b\f\r])?[\u05d0-\u05ea][^\n\r\x85\u2028\u2029]*")
+    alphabet = ["1", "7", " ", "\t", "\n", "\r", "\u00a0", "\u2028", "\u0085",
+                "\u05d0", "\u05ea", "\u05b0", "a", "Z", '"']
+    rng = random.Random(11)
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "ngram string")
+    got = [r.p for r in df.select(passes_script(F.col("ngram"), "heb").alias("p")).collect()]
+    want = [rule.fullmatch(t) is not None for t in texts]
+    assert got == want
