@@ -168,15 +168,20 @@ def approx_distinct_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hot_contexts(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Two-word contexts carrying at least ``min_share`` of all occurrences.
 
-    Shares are exact: the occurrences per context are partial sums
-    combined after the shuffle, and ``N`` is their total.
+    Shares are exact: occurrences are summed per context (partial sums
+    before the shuffle) into a written table, and ``N`` is the total of
+    that table, so the corpus is scanned once.
     """
     records = with_context(corpus_records(spark, tables_dir))
-    n_total = records.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("n")).first()["n"]
-    per_context = records.groupBy("w1", "w2").agg(F.sum("occurrences").alias("occurrences"))
-    shares = per_context.select("w1", "w2", (F.col("occurrences") / F.lit(n_total)).cast("double").alias("share"))
+    per_context = write_table(
+        spark,
+        records.groupBy("w1", "w2").agg(F.sum("occurrences").alias("occurrences")),
+        new_run_dir(spark, "hot-contexts") + "/per_context",
+    )
+    n_total = per_context.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("n")).first()["n"]
     if n_total == 0:
-        return shares.where(F.lit(False))
+        return per_context.select("w1", "w2", F.lit(None).cast("double").alias("share")).where(F.lit(False))
+    shares = per_context.select("w1", "w2", (F.col("occurrences") / F.lit(n_total)).cast("double").alias("share"))
     return shares.where(F.col("share") >= min_share)
 
 
