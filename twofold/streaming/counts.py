@@ -13,9 +13,9 @@ double-counts rows:
 * the class statistics and the model are kept by a batch function that
   joins the batch's changes to the counts once (a full outer join by
   n-gram), moves each touched n-gram out of its old class and into its new
-  one, and writes new versions of the counts and class tables.  Versions are numbered by batch, so a batch that
-  is run again after a failure rewrites the same version from the same
-  previous one.
+  one, and writes new versions of the counts and class tables.  Versions
+  are numbered by batch, so a batch that is run again after a failure
+  rewrites the same version from the same previous one.
 """
 
 from __future__ import annotations
