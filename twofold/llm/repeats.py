@@ -161,7 +161,7 @@ def _cut_slices(shards: int):
     def cut(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            flags = [np.unique(np.frombuffer(b"".join(f), np.uint32)) if f else None for f in batch.column("anchors").to_pylist()]
+            flags = [np.unique(np.frombuffer(b"".join(f), np.uint32)) if f else None for f in batch.column("_anchors").to_pylist()]
             doc, begin, text, home = [], [], [], []
             for first, end, data, starts in chunks(batch.column("text")):
                 if all(flags[r] is None for r in range(first, end)):
@@ -307,18 +307,20 @@ def _text(size: int, spans: list, kept: bytes):
 
 def _removed(documents: DataFrame, values, added: dict[str, tuple[str, pa.DataType]]) -> DataFrame:
     documents = documents.drop(*added)
-    keyed = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    keyed = documents.where(F.col("doc_id").isNotNull())
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-int(total) // SHARD_BYTES))
-    found = keyed.mapInArrow(_shared_anchors(shards), "shard int, docs binary, anchors binary, common binary, common_docs binary, common_anchors binary")
+    found = keyed.select("doc_id", "text").mapInArrow(_shared_anchors(shards), "shard int, docs binary, anchors binary, common binary, common_docs binary, common_anchors binary")
     shared = found.groupBy("shard").applyInArrow(_repeated_anchors, "doc_id long, anchors binary")
-    flags = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    packed = documents.select("doc_id", "text").join(flags.hint("merge"), "doc_id", "left").where(F.col("anchors").isNotNull()).mapInArrow(_cut_slices(shards), _SLICES)
+    flags = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("_anchors"))
+    # both joins take the same columns of the documents, so that one shuffle of the texts serves both
+    packed = keyed.join(flags.hint("merge"), "doc_id").mapInArrow(_cut_slices(shards), _SLICES)
     gone = packed.groupBy("shard").applyInArrow(_scan_shard, "doc_id long, begins binary, sizes binary")
     spans = gone.groupBy("doc_id").agg(F.collect_list("begins").alias("_begins"), F.collect_list("sizes").alias("_sizes"))
     schema = documents.select("*", *[F.lit(None).cast(kind).alias(name) for name, (kind, _) in added.items()]).schema
-    joined = documents.join(spans.hint("merge"), "doc_id", "left").select(*documents.columns, "_begins", "_sizes")
-    return joined.mapInArrow(_finish(values, list(added), [kind for _, kind in added.values()]), schema)
+    joined = keyed.join(spans.hint("merge"), "doc_id", "left").select(*documents.columns, "_begins", "_sizes")
+    nameless = documents.where(F.col("doc_id").isNull()).select("*", *[F.lit(None).cast("array<binary>").alias(c) for c in ("_begins", "_sizes")])
+    return joined.unionByName(nameless).mapInArrow(_finish(values, list(added), [kind for _, kind in added.values()]), schema)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
