@@ -9,8 +9,8 @@ are taken, a shingle whose next arrival is later than every one of them stops,
 which ends the work early.
 
 Documents that agree in all registers of a band are candidates.  Each bucket
-of a band links its members to one leader, another for each band, so a large
-group costs one pair per member instead of all pairs.  Exact Jaccard
+of a band links its members to one leader, the member that meets most others,
+so a large group costs one pair per member instead of all pairs.  Exact Jaccard
 similarity of the shingles decides every pair.  Members of a bucket that are
 still in different groups afterwards are compared directly.
 """
@@ -32,6 +32,10 @@ WORDS = 5
 SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares a band with probability 0.9999.
 BANDS, BAND_ROWS = 24, 5
+#: Share of registers in which a pair must agree to be compared outside its leader's pairs; 997 of 1,000 pairs of similarity 0.8 do.
+LEAST_AGREEMENT = 0.7
+#: Members of a bucket compared with each other in one task.
+BLOCK = 512
 
 
 def _document_shingles(data: np.ndarray, starts: np.ndarray):
@@ -93,14 +97,16 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 def _sign(batches):
     for batch in batches:
-        digests, keys = [], []
+        digests, keys, registers = [], [], []
         for _, _, data, starts in chunks(batch.column("text")):
             signature, filled = signatures(data, starts)
             bands, raw = band_keys(signature).view(np.int64), data.tobytes()
+            short = signature.astype("<u2")
             for k, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
                 digests.append(hashlib.blake2b(raw[a:b], digest_size=16).digest() if filled[k] else None)
                 keys.append(bands[k] if filled[k] else None)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "digest", "bands"])
+                registers.append(short[k].tobytes() if filled[k] else None)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(registers, pa.binary())], names=["doc_id", "digest", "bands", "registers"])
 
 
 def _compare(batches):
@@ -131,6 +137,36 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "a_text", "b_text").mapInArrow(_compare, "a long, b long, similar boolean").where("similar").select("a", "b")
 
 
+def _across_groups(left: DataFrame) -> DataFrame:
+    """Likely pairs ``a, b`` of different components within each band's bucket.
+
+    A bucket is cut into blocks, and every two blocks are compared in a task of
+    their own, which returns only pairs whose signatures agree often enough.
+    """
+    sizes = left.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
+    placed = left.join(sizes, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks")
+    return placed.groupBy("band", "low", "high").applyInArrow(_likely_pairs, "a long, b long").distinct()
+
+
+def _likely_pairs(table: pa.Table) -> pa.Table:
+    member, component = table["member"].to_numpy(), table["component"].to_numpy()
+    own, low, high = table["own"].to_numpy(), table["low"][0].as_py(), table["high"][0].as_py()
+    registers = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(len(member), -1)
+    x, y = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    agree = np.zeros((len(x), len(y)), np.uint8)
+    for k in range(registers.shape[1]):
+        agree += registers[x, k][:, None] == registers[y, k][None, :]
+    # a pair is returned by the first band that it shares, and by no other
+    for k in range(table["place"][0].as_py()):
+        rows = registers[:, k * BAND_ROWS : (k + 1) * BAND_ROWS]
+        agree[(rows[x][:, None, :] == rows[y][None, :, :]).all(2)] = 0
+    i, j = np.nonzero((agree >= LEAST_AGREEMENT * registers.shape[1]) & (component[x][:, None] != component[y][None, :]))
+    a, b = member[x[i]], member[y[j]]
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, group_id``: the smallest id among each document's near duplicates.
 
@@ -140,22 +176,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    signed = scratch.table(texts.mapInArrow(_sign, "doc_id long, digest binary, bands array<long>"), "signatures")
+    signed = scratch.table(texts.mapInArrow(_sign, "doc_id long, digest binary, bands array<long>, registers binary"), "signatures")
     # one document stands for all with the same text
-    distinct = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+    distinct = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("registers").alias("registers"))
     distinct = scratch.table(distinct, "texts")
-    members = distinct.select(F.explode("bands").alias("band"), F.col("first").alias("member"))
-    leader = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("member", "band"), "member"))["member"].alias("leader"), F.count("*").alias("size"))
-    buckets = scratch.table(members.join(leader.where("size > 1").drop("size"), "band"), "buckets")
+    members = distinct.select(F.posexplode("bands").alias("place", "band"), F.col("first").alias("member"))
+    # the member that meets most others leads its buckets: the original, if the others are copies of it
+    sized = scratch.table(members.join(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"), "collisions")
+    meetings = sized.groupBy("member").agg(F.sum("size").alias("meetings"))
+    buckets = sized.drop("size").join(meetings, "member")
+    leader = buckets.groupBy("band").agg(F.min(F.struct(-F.col("meetings"), "member"))["member"].alias("leader"))
+    buckets = scratch.table(buckets.drop("meetings").join(leader, "band"), "buckets")
     pairs = buckets.where("member <> leader").select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct()
     links = scratch.table(_verified(pairs, texts), "links")
     found = components(links, scratch)
     # buckets that still hold several groups: compare their members across groups
-    placed = buckets.join(found.withColumnRenamed("id", "member"), "member", "left").select("band", "member", F.coalesce("component", "member").alias("component"))
+    placed = buckets.join(found.withColumnRenamed("id", "member"), "member", "left").select("band", "place", "member", F.coalesce("component", "member").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    left = scratch.table(placed.join(mixed, "band"), "mixed")
-    across = left.alias("x").join(left.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")))
-    across = across.select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    left = placed.join(mixed, "band").join(distinct.select(F.col("first").alias("member"), "registers"), "member")
+    across = scratch.table(_across_groups(scratch.table(left, "mixed")).join(pairs, ["a", "b"], "left_anti"), "across")
     more = scratch.table(_verified(across, texts), "links")
     if not more.isEmpty():
         found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more), scratch)
