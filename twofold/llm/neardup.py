@@ -56,7 +56,7 @@ def _document_shingles(data: np.ndarray, starts: np.ndarray):
 
 
 def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BAND_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """ProbMinHash signatures of a chunk's texts, and which texts have any word."""
+    """ProbMinHash signatures of a chunk's texts, and how many distinct shingles each has."""
     rows = len(starts) - 1
     row, gram = _document_shingles(data, starts)
     order = np.lexsort((gram, row))
@@ -67,7 +67,7 @@ def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BA
     weight = 1 + np.log(np.diff(np.append(at, len(row))))
     row, gram = row[at], gram[at]
     first, owner = np.full(rows * registers, np.inf), np.zeros(rows * registers, np.uint64)
-    filled = np.bincount(row, minlength=rows) > 0
+    count = np.bincount(row, minlength=rows)
     clock, step = np.zeros(len(row)), 0
     while len(row):
         ahead = int(np.clip((1 << 15) // len(row), 1, 128))  # arrivals drawn at once
@@ -83,7 +83,7 @@ def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BA
         clock = time[:, -1]
         active = clock < first.reshape(rows, registers).max(1)[row]
         row, gram, weight, clock = row[active], gram[active], weight[active], clock[active]
-    return owner.reshape(rows, registers), filled
+    return owner.reshape(rows, registers), count
 
 
 def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
@@ -97,16 +97,17 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 def _sign(batches):
     for batch in batches:
-        digests, keys, registers = [], [], []
+        digests, keys, registers, counts = [], [], [], []
         for _, _, data, starts in chunks(batch.column("text")):
-            signature, filled = signatures(data, starts)
+            signature, count = signatures(data, starts)
+            counts.append(count)
             bands, raw = band_keys(signature).view(np.int64), data.tobytes()
             short = signature.astype("<u2")
             for k, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
-                digests.append(hashlib.blake2b(raw[a:b], digest_size=16).digest() if filled[k] else None)
-                keys.append(bands[k] if filled[k] else None)
-                registers.append(short[k].tobytes() if filled[k] else None)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(registers, pa.binary())], names=["doc_id", "digest", "bands", "registers"])
+                digests.append(hashlib.blake2b(raw[a:b], digest_size=16).digest() if count[k] else None)
+                keys.append(bands[k] if count[k] else None)
+                registers.append(short[k].tobytes() if count[k] else None)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(registers, pa.binary()), pa.array(np.concatenate([[], *counts]).astype(np.int64))], names=["doc_id", "digest", "bands", "registers", "shingles"])
 
 
 def _compare(batches):
@@ -162,7 +163,11 @@ def _likely_pairs(table: pa.Table) -> pa.Table:
     for k in range(table["place"][0].as_py()):
         rows = registers[:, k * BAND_ROWS : (k + 1) * BAND_ROWS]
         agree[(rows[x][:, None, :] == rows[y][None, :, :]).all(2)] = 0
-    i, j = np.nonzero((agree >= LEAST_AGREEMENT * registers.shape[1]) & (component[x][:, None] != component[y][None, :]))
+    # sets of too different size cannot be similar enough
+    size = table["shingles"].to_numpy()
+    agree[np.minimum(size[x][:, None], size[y][None, :]) < SIMILARITY * np.maximum(size[x][:, None], size[y][None, :])] = 0
+    apart = component[x][:, None] < component[y][None, :] if low == high else component[x][:, None] != component[y][None, :]
+    i, j = np.nonzero((agree >= LEAST_AGREEMENT * registers.shape[1]) & apart)
     a, b = member[x[i]], member[y[j]]
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
@@ -176,9 +181,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    signed = scratch.table(texts.mapInArrow(_sign, "doc_id long, digest binary, bands array<long>, registers binary"), "signatures")
+    signed = scratch.table(texts.mapInArrow(_sign, "doc_id long, digest binary, bands array<long>, registers binary, shingles long"), "signatures")
     # one document stands for all with the same text
-    distinct = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("registers").alias("registers"))
+    distinct = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("registers").alias("registers"), F.first("shingles").alias("shingles"))
     distinct = scratch.table(distinct, "texts")
     members = distinct.select(F.posexplode("bands").alias("place", "band"), F.col("first").alias("member"))
     # the member that meets most others leads its buckets: the original, if the others are copies of it
@@ -193,7 +198,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # buckets that still hold several groups: compare their members across groups
     placed = buckets.join(found.withColumnRenamed("id", "member"), "member", "left").select("band", "place", "member", F.coalesce("component", "member").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    left = placed.join(mixed, "band").join(distinct.select(F.col("first").alias("member"), "registers"), "member")
+    left = placed.join(mixed, "band").join(distinct.select(F.col("first").alias("member"), "registers", "shingles"), "member")
     across = scratch.table(_across_groups(scratch.table(left, "mixed")).join(pairs, ["a", "b"], "left_anti"), "across")
     more = scratch.table(_verified(across, texts), "links")
     if not more.isEmpty():
