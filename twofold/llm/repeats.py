@@ -328,12 +328,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     ``spans`` holds byte offsets into the text that came in; a character cut
     in half by a span goes as a whole.  A null text becomes the empty text.
-    ``doc_id`` must be an integer that names one text: equal rows count as one
+    ``doc_id`` must be a long integer that names one text: equal rows count as one
     document.  A row with a null id loses nothing and takes nothing from others.
     """
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
     added = {"spans": ("array<struct<begin: long, end: long>>", span), "_kept_text": ("string", pa.string())}
-    out = _removed(documents.withColumn("doc_id", F.col("doc_id").cast("long")), _text, added)
+    out = _removed(documents, _text, added)
     return out.select(*[F.col("_kept_text").alias("text") if c == "text" else c for c in documents.columns if c != "spans"], "spans")
 
 
