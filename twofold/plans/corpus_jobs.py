@@ -10,6 +10,9 @@ Hebrew filter, malformed lines left out and repeated lines counted again.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from twofold.plans.estimate import (
     estimate_lines,
     records_of_folders,
     result_lines,
+    write_result,
     write_table,
 )
 from twofold.plans.sql_parts import (
@@ -35,6 +39,7 @@ from twofold.plans.sql_parts import (
 )
 from twofold.session import new_run_dir
 from twofold.sources.corpus import read_raw_lines
+from twofold.sources.sequencefile import read_sequencefile
 from twofold.sources.text_io import tsv_line, write_lines
 
 HEBREW_TRIGRAMS = "heb/3gram/"
@@ -189,7 +194,8 @@ def counts_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``N``, the total of all valid counts; 0 when no record passes."""
-    return est.corpus_total(est.half_counts(corpus_records(spark, tables_dir)))
+    total = F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long")
+    return corpus_records(spark, tables_dir).agg(total.alias("n_total"))
 
 
 def class_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,16 +314,13 @@ def context_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def context_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every n-gram with its rank in its context; also written in order.
 
-    The ranked table is written once; the ordered text and the returned
-    rows are both read from it.
+    The ranked table is written once; the ordered rows (``ordered``, all
+    columns) and the returned ones are both read from it.
     """
     run_dir = new_run_dir(spark, "context-order")
     ranked = ctx.rank_within_context(hebrew_trigram_model(spark, tables_dir))
     table = write_table(spark, ranked.select("ngram", "w1", "w2", "probability", "rank"), f"{run_dir}/ranked")
-    ordered = table.orderBy(*ctx.context_order())
-    ordered.select(tsv_line(ordered, ["ngram", "probability"], trailing_tab=True).alias("line")).write.text(
-        f"{run_dir}/result"
-    )
+    table.orderBy(*ctx.context_order()).write.parquet(f"{run_dir}/ordered")
     return table
 
 
@@ -335,14 +338,31 @@ def context_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.context_mass(hebrew_trigram_model(spark, tables_dir))
 
 
-def result_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sorted result lines ``ngram TAB probability TAB``, written in order."""
+def result_text_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The sorted result lines ``ngram TAB probability TAB``, written in order.
+
+    They go to the folder ``output``, or to a fresh one if none is named.
+    """
     model = hebrew_trigram_model(spark, tables_dir).drop("w1", "w2")
     lines = result_lines(model)
-    write_lines(lines, new_run_dir(spark, "result-text"))
+    write_lines(lines, output or new_run_dir(spark, "result-text"))
     return model.select("ngram", tsv_line(model, ["ngram", "probability"], trailing_tab=True).alias("line"))
 
 
+def estimate_stored_corpus(spark: SparkSession, corpus: str, output: str, script: str | None = "heb", mode: str = est.INTENDED) -> DataFrame:
+    """Estimate from a corpus stored as SequenceFiles, with the result under a named folder.
+
+    ``corpus`` is the path of the files (64-bit keys, text lines).  The sorted
+    result text goes into a new folder ``Result-<time>`` under ``output``;
+    earlier results there stay.  The counts and the quarantined lines are
+    written to the session's output folder.
+    """
+    model = estimate_lines(spark, read_sequencefile(spark, corpus), script, mode, write_sorted_result=False)
+    stamp = datetime.now(timezone.utc).strftime("%H-%M-%S.%f")
+    write_result(model, f"{output.rstrip('/')}/Result-{stamp}-{uuid.uuid4().hex[:6]}")
+    return model
+
+
 # Per-corpus diagnostics.
 
 CORPUS_MASS_SQL = """

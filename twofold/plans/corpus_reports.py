@@ -68,10 +68,6 @@ SELECT w1, w2, sum(occurrences)::DOUBLE / (SELECT n FROM tot) AS share FROM ctx
 GROUP BY w1, w2 HAVING (SELECT n FROM tot) <> 0 AND sum(occurrences)::DOUBLE / (SELECT n FROM tot) >= 0.01"""
 SEQUENCEFILE_ROUNDTRIP_SQL = "SELECT record_id, line FROM ngram_lines"
 
-# Files with fewer distinct n-grams than this are counted exactly.
-EXACT_DISTINCT_BELOW = 5_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -144,24 +140,14 @@ def convert_raw_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """About how many distinct n-grams each file holds.
+    """How many distinct n-grams each file holds.
 
-    A HyperLogLog++ sketch per file (relative error about 1%); files whose
-    estimate is small are counted exactly instead.  The exact pass reads
-    only those files' n-grams and aggregates per file and n-gram first.
+    N-grams are counted per file and n-gram first, with partial sums, so the
+    result is exact for files of any size and the corpus is read once.
     """
     texts = read_raw_lines(spark, tables_dir).select("source_file", first_field(F.col("line")).alias("ngram"))
-    approx = texts.groupBy("source_file").agg(
-        F.approx_count_distinct("ngram", DISTINCT_RSD).cast("long").alias("estimate")
-    )
-    small = approx.where(F.col("estimate") < EXACT_DISTINCT_BELOW).select("source_file")
-    exact = (
-        texts.join(F.broadcast(small), "source_file", "left_semi")
-        .groupBy("source_file", "ngram").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("exact"))
-    )
-    return approx.join(exact, "source_file", "left").select(
-        "source_file", F.coalesce("exact", "estimate").alias("distinct_ngrams")
+    return texts.groupBy("source_file", "ngram").agg(F.count(F.lit(1)).alias("_n")).groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("long").alias("distinct_ngrams")
     )
 
 

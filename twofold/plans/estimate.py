@@ -132,7 +132,7 @@ def estimate_lines(
     per_corpus: bool = False,
     write_sorted_result: bool = True,
 ) -> DataFrame:
-    """The whole job on raw lines ``record_id, line, source_file``.
+    """The whole job on raw lines ``record_id, line`` and, if known, ``source_file``.
 
     Lines whose n-gram fails the script filter are never parsed.  Passing
     lines without an integer count are quarantined (``on_malformed='drop'``)
@@ -145,6 +145,8 @@ def estimate_lines(
     and ``quarantine`` are then read from it by partition.
     """
     run_dir = run_dir or new_run_dir(spark, "estimate")
+    if "source_file" not in lines.columns:
+        lines = lines.withColumn("source_file", F.lit(None).cast("string"))
     parsed = parse_lines(lines, script, by_folder=per_corpus)
     keys: tuple[str, ...] = ()
     if per_corpus:
