@@ -124,8 +124,8 @@ def test_latin_filter_matches_rule_on_random_text(spark):
     import re
 
     # The Latin rule: as the Hebrew one, with the letter class A-Z, a-z.
-    rule = re.compile("(?:[0-9]*[ \\t\\n\\x0b\\f\\r])?[A-Za-z][^\\n\\r\\x85\\u2028\\u2029]*")
-    alphabet = ["3", " ", "\\t", "\\n", "\\r", "\\u00a0", "\\u2029", "a", "Q", "\\u00e9", "\\u05d0", "-"]
+    rule = re.compile("(?:[0-9]*[ \t\n\x0b\f\r])?[A-Za-z][^\n\r\x85\u2028\u2029]*")
+    alphabet = ["3", " ", "\t", "\n", "\r", "\u00a0", "\u2029", "a", "Q", "\u00e9", "\u05d0", "-"]
     rng = random.Random(5)
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(3000)]
     df = spark.createDataFrame([(t,) for t in texts], "ngram string")
