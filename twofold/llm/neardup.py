@@ -32,8 +32,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares a band with probability 0.9999.
 BANDS, BAND_ROWS = 24, 5
-#: Share of registers in which a pair must agree to be compared outside its leader's pairs; 997 of 1,000 pairs of similarity 0.8 do.
-LEAST_AGREEMENT = 0.7
+#: Share of registers in which a pair must agree to be compared outside its leader's pairs; 4 standard deviations below 0.8.
+LEAST_AGREEMENT = 0.65
 #: Members of a bucket compared with each other in one task.
 BLOCK = 512
 
