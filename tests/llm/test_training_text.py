@@ -79,11 +79,21 @@ def test_groups_equal_brute_force(documents, rows, nothing):
 
 
 def test_leftover_members_of_a_bucket_are_compared(spark):
-    registers = [np.arange(120, dtype="<u2"), np.arange(120, dtype="<u2"), np.arange(500, 620, dtype="<u2")]
-    left = spark.createDataFrame([(9, 0, k, k, bytearray(r.tobytes()), 50) for k, r in enumerate(registers)], "band long, place int, member long, component long, registers binary, shingles long")
+    same, other = np.arange(120, dtype="<u2"), np.arange(500, 620, dtype="<u2")
+    fine, unlike = bytearray(range(256)) * 2, bytearray([*range(1, 256), 0]) * 2
+    members = [(same, fine), (same, fine), (other, fine), (same, unlike)]  # the last agrees in the short signature only
+    left = spark.createDataFrame([(9, 0, k, k, bytearray(r.tobytes()), 50, f) for k, (r, f) in enumerate(members)], "band long, place int, member long, component long, registers binary, shingles long, fine binary")
     assert [tuple(r) for r in neardup._across_groups(left).collect()] == [(0, 1)]
 
 
+def test_fine_signatures_estimate_plain_similarity():
+    words = [f"w{k}" for k in range(600)]
+    texts = [" ".join(words), " ".join(words[:500] + [f"x{k}" for k in range(100)])]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": texts})
+    a, b = (np.frombuffer(x, np.uint8) for x in next(neardup._sign_finely([batch])).column("fine").to_pylist())
+    assert abs((a == b).mean() - 496 / 696) < 0.08
+
+
 def test_tokens_equal_the_library(documents, rows, nothing):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(tokens.default_vocabulary())
     rng = random.Random(1)

@@ -12,7 +12,8 @@ Documents that agree in all registers of a band are candidates.  Each bucket
 of a band links its members to one leader, the member that meets most others,
 so a large group costs one pair per member instead of all pairs.  Exact Jaccard
 similarity of the shingles decides every pair.  Members of a bucket that are
-still in different groups afterwards are compared directly.
+still in different groups afterwards are compared directly, if a finer and
+unweighted signature, made for these documents only, agrees often enough.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 #: Share of registers in which a pair must agree to be compared outside its leader's pairs; 4 standard deviations below 0.8.
 LEAST_AGREEMENT = 0.65
+#: The same for the finer signature, whose share of agreeing registers strays less from the similarity.
+FINE_REGISTERS, LEAST_FINE_AGREEMENT = 512, 0.725
 #: Members of a bucket compared with each other in one task.
 BLOCK = 512
 
@@ -55,8 +58,11 @@ def _document_shingles(data: np.ndarray, starts: np.ndarray):
     return row[first], gram
 
 
-def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BAND_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """ProbMinHash signatures of a chunk's texts, and how many distinct shingles each has."""
+def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BAND_ROWS, weighted: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """ProbMinHash signatures of a chunk's texts, and how many distinct shingles each has.
+
+    Without weights, two texts agree in a register with their plain Jaccard similarity.
+    """
     rows = len(starts) - 1
     row, gram = _document_shingles(data, starts)
     order = np.lexsort((gram, row))
@@ -64,7 +70,7 @@ def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BA
     opens = np.ones(len(row), bool)
     opens[1:] = (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])
     at = np.flatnonzero(opens)
-    weight = 1 + np.log(np.diff(np.append(at, len(row))))
+    weight = 1 + np.log(np.diff(np.append(at, len(row)))) if weighted else np.ones(len(at))
     row, gram = row[at], gram[at]
     first, owner = np.full(rows * registers, np.inf), np.zeros(rows * registers, np.uint64)
     count = np.bincount(row, minlength=rows)
@@ -110,6 +116,13 @@ def _sign(batches):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(registers, pa.binary()), pa.array(np.concatenate([[], *counts]).astype(np.int64))], names=["doc_id", "digest", "bands", "registers", "shingles"])
 
 
+def _sign_finely(batches):
+    """The lowest byte of each register is enough: equal registers stay equal, and others rarely meet."""
+    for batch in batches:
+        fine = [row.tobytes() for _, _, data, starts in chunks(batch.column("text")) for row in signatures(data, starts, FINE_REGISTERS, weighted=False)[0].astype(np.uint8)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fine, pa.binary())], names=["member", "fine"])
+
+
 def _compare(batches):
     """Exact Jaccard similarity of the shingles of each pair of texts."""
     for batch in batches:
@@ -168,7 +181,13 @@ def _likely_pairs(table: pa.Table) -> pa.Table:
     agree[np.minimum(size[x][:, None], size[y][None, :]) < SIMILARITY * np.maximum(size[x][:, None], size[y][None, :])] = 0
     apart = component[x][:, None] < component[y][None, :] if low == high else component[x][:, None] != component[y][None, :]
     i, j = np.nonzero((agree >= LEAST_AGREEMENT * registers.shape[1]) & apart)
-    a, b = member[x[i]], member[y[j]]
+    i, j = x[i], y[j]
+    fine = np.frombuffer(b"".join(table["fine"].to_pylist()), np.uint8).reshape(len(member), -1)
+    likely = np.zeros(len(i), bool)
+    for k in range(0, len(i), BLOCK * 16):
+        part = slice(k, k + BLOCK * 16)
+        likely[part] = (fine[i[part]] == fine[j[part]]).mean(1) >= LEAST_FINE_AGREEMENT
+    a, b = member[i[likely]], member[j[likely]]
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
@@ -198,8 +217,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # buckets that still hold several groups: compare their members across groups
     placed = buckets.join(found.withColumnRenamed("id", "member"), "member", "left").select("band", "place", "member", F.coalesce("component", "member").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    left = placed.join(mixed, "band").join(distinct.select(F.col("first").alias("member"), "registers", "shingles"), "member")
-    across = scratch.table(_across_groups(scratch.table(left, "mixed")).join(pairs, ["a", "b"], "left_anti"), "across")
+    left = scratch.table(placed.join(mixed, "band"), "mixed")
+    again = scratch.table(left.select(F.col("member").alias("doc_id")).distinct(), "compared-again")
+    fine = scratch.table(texts.join(again, "doc_id", "left_semi").mapInArrow(_sign_finely, "member long, fine binary").dropDuplicates(["member"]), "fine")
+    left = left.join(distinct.select(F.col("first").alias("member"), "registers", "shingles"), "member").join(fine, "member")
+    across = scratch.table(_across_groups(left).join(pairs, ["a", "b"], "left_anti"), "across")
     more = scratch.table(_verified(across, texts), "links")
     if not more.isEmpty():
         found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more), scratch)
