@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from twofold.llm.scratch import Scratch
 from twofold.llm.textscan import byte_codes, chunks, shingles, span_hashes, words
+from twofold.operators.lookup import lookup_join
 
 SYMBOLS = b"[#*$%&|<>]"[1:-1]
 WINDOW = 5
@@ -37,6 +38,8 @@ CUTOFF = 90.0
 C_STEPS = 4
 #: Groups with fewer texts than this take the estimate of the whole table.
 FEWEST_IN_GROUP = 60
+#: Most groups whose estimates (about 250 bytes each) are broadcast; beyond, only those of large groups are.
+MOST_BROADCAST_GROUPS = 50_000
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
@@ -149,15 +152,21 @@ def _refit(chosen: DataFrame, scale: float) -> DataFrame:
 HALF_SCALE = 2.1
 
 
+def _with_estimates(rows: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach each group's estimate to its rows, without bringing a large group into one task."""
+    return lookup_join(rows, model.withColumn("_weight", F.col("_n")), ["_group"], "_weight", model.count(), how, max_broadcast_rows=MOST_BROADCAST_GROUPS)
+
+
 def mcd_estimates(rows: DataFrame, scratch: Scratch, steps: int = C_STEPS) -> DataFrame:
     """One MCD centre and inverse covariance for each ``_group`` of rows with ``FEATURES``."""
     medians = rows.groupBy("_group").agg(F.count("*").alias("_n"), F.array(*[F.percentile_approx(f, 0.5, 1000) for f in FEATURES]).alias("_centre"))
     start = F.array(*[F.lit(1.0 / s**2 if i == j else 0.0) for i, s in enumerate(LEAST_SPREAD) for j in range(len(FEATURES))])
     model = scratch.table(medians.withColumn("_inverse", start).select("_group", "_n", "_centre", "_inverse"), "centres")
     for _ in range(steps):
-        near = rows.join(model, "_group").withColumn("_far", _distance())
-        half = near.groupBy("_group").agg(F.percentile_approx("_far", 0.5, 1000).alias("_half"))
-        model = scratch.table(_refit(near.join(half, "_group").where(F.col("_far") <= F.col("_half")), HALF_SCALE), "centres")
+        far = _with_estimates(rows, model).select("_group", _distance().alias("_far"))
+        half = far.groupBy("_group").agg(F.percentile_approx("_far", 0.5, 1000).alias("_half"))
+        bounded = scratch.table(model.join(half, "_group"), "halves")
+        model = scratch.table(_refit(_with_estimates(rows, bounded).where(_distance() <= F.col("_half")), HALF_SCALE), "centres")
     return model
 
 
@@ -183,7 +192,7 @@ def quality_verdicts(documents: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     whole = model.where(F.col("_group") == "").select(F.col("_centre").alias("_all_centre"), F.col("_inverse").alias("_all_inverse"))
     own = F.col("_n") >= FEWEST_IN_GROUP // 2
     judged = (
-        rows.join(model, "_group", "left")
+        _with_estimates(rows, model, "left")
         .join(F.broadcast(whole), F.lit(True), "left")  # a single row
         .withColumn("_centre", F.when(own, F.col("_centre")).otherwise(F.col("_all_centre")))
         .withColumn("_inverse", F.when(own, F.col("_inverse")).otherwise(F.col("_all_inverse")))
