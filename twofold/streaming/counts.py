@@ -8,8 +8,8 @@ Each job keeps a checkpoint, so a restart after a stop neither loses nor
 double-counts rows:
 
 * the running total ``N`` is a stateful streaming aggregation;
-* the counts table is a stateful aggregation per n-gram whose updated rows
-  are merged into the table after each batch;
+* each batch's counts are added to the counts table, which is the only
+  place that holds every n-gram;
 * the class statistics and the model are kept by a batch function that
   joins the batch's changes to the counts once (a full outer join by
   n-gram), moves each touched n-gram out of its old class and into its new
@@ -94,21 +94,20 @@ def running_total(spark: SparkSession, stream: DataFrame, table: str, checkpoint
 def running_counts(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Keep the counts table ``ngram, r0, r1`` current, updating it per batch.
 
-    The per-n-gram sums live in the streaming state; each batch emits the
-    n-grams it changed, which replace their rows in a new table version.
+    Each batch is counted once and added to the table's previous version,
+    so no n-gram is held in streaming state.
     """
-    counts = est.half_counts(records_of_interest(stream))
 
-    def upsert(updates: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         previous = latest_version(spark, table, before=batch_id)
-        merged = updates
+        merged = est.half_counts(batch)
         if previous is not None:
-            current = spark.read.parquet(f"{table}/v={previous}")
-            merged = current.join(updates.select("ngram"), "ngram", "left_anti").unionByName(updates)
+            both = spark.read.parquet(f"{table}/v={previous}").unionByName(merged)
+            merged = both.groupBy("ngram").agg(*[F.sum(c).cast("long").alias(c) for c in ("r0", "r1")])
         merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
         commit_version(spark, table, batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    _run(records_of_interest(stream).writeStream.foreachBatch(upsert), checkpoint)
     return read_latest(spark, table, "ngram string, r0 bigint, r1 bigint")
 
 
