@@ -170,6 +170,13 @@ def test_attach_class_stat_defaults_to_zero(spark):
     assert split == got
 
 
+def test_heavy_class_missing_from_the_statistic_counts_as_zero(spark):
+    counts = spark.createDataFrame([(f"g{k}", 3, 0) for k in range(20)] + [("h", 1, 0)], "ngram string, r0 long, r1 long")
+    stat = spark.createDataFrame([(1, 7)], "r long, value long")
+    got = est.attach_class_stat(counts, stat, 0, stat_rows=10, max_broadcast_rows=1, hot_rows=5)
+    assert sorted(map(tuple, got.collect())) == sorted([(f"g{k}", 0) for k in range(20)] + [("h", 7)])
+
+
 def test_corpus_scan_pushes_folder_filter_and_prunes_columns(spark, data_dir, capsys):
     from twofold.plans.estimate import corpus_records
 

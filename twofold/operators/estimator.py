@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.operators.lookup import lookup_join
+from twofold.operators.lookup import HOT_ROWS, MAX_BROADCAST_ROWS, lookup_join
 
 INTENDED = "intended"
 AS_SHIPPED = "as_shipped"
@@ -169,7 +169,8 @@ def class_lookup(
 
 
 def attach_class_stat(
-    counts: DataFrame, stat: DataFrame, half: int, keys: Sequence[str] = (), stat_rows: int | None = None
+    counts: DataFrame, stat: DataFrame, half: int, keys: Sequence[str] = (), stat_rows: int | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Look up one class statistic for every n-gram: ``[keys], ngram, value``.
 
@@ -183,11 +184,15 @@ def attach_class_stat(
     k = _k(keys)
     column = "r0" if half == 0 else "r1"
     used = counts.groupBy(*k, F.col(column).alias("r")).agg(F.count(F.lit(1)).alias("_weight"))
-    table = stat.groupBy(*k, "r").agg(F.sum("value").alias("value")).join(used, k + ["r"], "inner")
     if stat_rows is None:
         stat_rows = stat.count()
+    # Beyond a broadcast, classes that the statistic lacks keep their weight
+    # too, or a heavy one would meet in one task of the shuffle join.
+    how = "inner" if stat_rows <= max_broadcast_rows else "left"
+    table = used.join(stat.groupBy(*k, "r").agg(F.sum("value").alias("value")), k + ["r"], how)
     looked = lookup_join(
-        counts.select(*k, "ngram", F.col(column).alias("r")), table, k + ["r"], "_weight", stat_rows, how="left"
+        counts.select(*k, "ngram", F.col(column).alias("r")), table, k + ["r"], "_weight", stat_rows, how="left",
+        max_broadcast_rows=max_broadcast_rows, hot_rows=hot_rows,
     )
     return looked.select(*k, "ngram", F.coalesce(F.col("value"), F.lit(0)).cast("long").alias("value"))
 
