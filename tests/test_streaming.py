@@ -23,6 +23,8 @@ def test_counts_do_not_depend_on_batches(spark, data_dir, scratch):
     streamed = jobs.streaming_half_counts(spark, scratch, f"{scratch}/run", files_per_batch=1)
     want = duck_rows(f"{data_dir}/sf0.001", jobs.STREAMING_COUNTS_SQL, streamed.columns)
     assert_same_rows([tuple(r) for r in streamed.collect()], want)
+    # the latest version and the one before it stay
+    assert sorted(d for d in os.listdir(f"{scratch}/run/counts") if d.startswith("v=")) == ["v=2", "v=3"]
 
 
 def test_classes_and_model_do_not_depend_on_batches(spark, data_dir, scratch):

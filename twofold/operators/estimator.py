@@ -217,12 +217,17 @@ def with_probability(paired: DataFrame) -> DataFrame:
     return paired.withColumn("probability", probability())
 
 
+def sum_by_ngram(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows ``[keys], ngram, value`` of one or more tables, summed per n-gram."""
+    return rows.groupBy(*_k(keys), "ngram").agg(F.sum("value").cast("long").alias("value"))
+
+
 def union_sum(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Union of two ``[keys], ngram, value`` tables, summed per n-gram.
 
     An n-gram present on one side keeps its one-sided sum.
     """
-    return a.unionByName(b).groupBy(*_k(keys), "ngram").agg(F.sum("value").cast("long").alias("value"))
+    return sum_by_ngram(a.unionByName(b), keys)
 
 
 def pair_stats(nr: DataFrame, tr: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -26,7 +26,6 @@ from twofold.plans.estimate import (
     records_of_folders,
     result_lines,
     write_result,
-    write_table,
 )
 from twofold.plans.sql_parts import (
     CONTEXT,
@@ -37,7 +36,7 @@ from twofold.plans.sql_parts import (
     strict_bigint,
     with_ctes,
 )
-from twofold.session import new_run_dir
+from twofold.session import new_run_dir, write_table
 from twofold.sources.corpus import read_raw_lines
 from twofold.sources.sequencefile import read_sequencefile
 from twofold.sources.text_io import tsv_line, write_lines
@@ -93,6 +92,8 @@ CONTEXT_ORDER_SQL = _CONTEXTS + "\nSELECT ngram, w1, w2, probability, rank FROM
 LIKELIEST_CONTINUATION_SQL = _CONTEXTS + "\nSELECT w1, w2, ngram, probability FROM ranked WHERE rank = 1"
 TOP_CONTINUATIONS_SQL = _CONTEXTS + "\nSELECT w1, w2, ngram, probability, rank FROM ranked WHERE rank <= 5"
 CONTEXT_MASS_SQL = _CONTEXTS + "\nSELECT w1, w2, count(*)::BIGINT AS ngrams, sum(probability) AS mass FROM ctx GROUP BY w1, w2"
+CONTEXT_SKEW_SQL = _CONTEXTS + """
+SELECT w1, w2, count(*)::BIGINT AS ngrams, count(DISTINCT probability)::BIGINT AS distinct_probabilities FROM ctx GROUP BY w1, w2"""
 PER_CORPUS_MODEL_SQL = """
 WITH lines AS (SELECT record_id, line, source_file,
                       array_to_string(string_split(source_file, '/')[1:2], '/') AS corpus,
@@ -307,6 +308,11 @@ def hebrew_trigram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.with_context(model)
 
 
+def stored_trigram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same model as a written table, for jobs that read it more than once."""
+    return write_table(spark, hebrew_trigram_model(spark, tables_dir), new_run_dir(spark, "model-heb-3gram") + "/model")
+
+
 def context_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hebrew_trigram_model(spark, tables_dir).select("ngram", "w1", "w2")
 
@@ -318,18 +324,18 @@ def context_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns) and the returned ones are both read from it.
     """
     run_dir = new_run_dir(spark, "context-order")
-    ranked = ctx.rank_within_context(hebrew_trigram_model(spark, tables_dir))
+    ranked = ctx.rank_within_context(stored_trigram_model(spark, tables_dir))
     table = write_table(spark, ranked.select("ngram", "w1", "w2", "probability", "rank"), f"{run_dir}/ranked")
     table.orderBy(*ctx.context_order()).write.parquet(f"{run_dir}/ordered")
     return table
 
 
 def likeliest_continuation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctx.likeliest_continuation(hebrew_trigram_model(spark, tables_dir)).select("w1", "w2", "ngram", "probability")
+    return ctx.likeliest_continuation(stored_trigram_model(spark, tables_dir)).select("w1", "w2", "ngram", "probability")
 
 
 def top_continuations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctx.top_continuations(hebrew_trigram_model(spark, tables_dir), 5).select(
+    return ctx.top_continuations(stored_trigram_model(spark, tables_dir), 5).select(
         "w1", "w2", "ngram", "probability", "rank"
     )
 
@@ -338,12 +344,20 @@ def context_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.context_mass(hebrew_trigram_model(spark, tables_dir))
 
 
+def context_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per context, its n-grams and its distinct probabilities: what a sort or a ranking by context has to carry."""
+    values = ctx.value_counts(hebrew_trigram_model(spark, tables_dir))
+    return values.groupBy("w1", "w2").agg(
+        F.sum("rows").alias("ngrams"), F.count("probability").alias("distinct_probabilities")
+    )
+
+
 def result_text_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The sorted result lines ``ngram TAB probability TAB``, written in order.
 
     They go to the folder ``output``, or to a fresh one if none is named.
     """
-    model = hebrew_trigram_model(spark, tables_dir).drop("w1", "w2")
+    model = stored_trigram_model(spark, tables_dir).drop("w1", "w2")
     lines = result_lines(model)
     write_lines(lines, output or new_run_dir(spark, "result-text"))
     return model.select("ngram", tsv_line(model, ["ngram", "probability"], trailing_tab=True).alias("line"))

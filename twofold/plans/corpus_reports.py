@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from twofold.functions.scripts import passes_script
 from twofold.operators import estimator as est
 from twofold.operators.context import with_context
-from twofold.plans.estimate import corpus_records, write_table
-from twofold.session import new_run_dir
+from twofold.plans.estimate import corpus_records
+from twofold.session import new_run_dir, write_table
 from twofold.sources.corpus import (
     convert_lines,
     missing_or_bad,

@@ -1,12 +1,11 @@
 """The estimation job, end to end, and the tables it is made of.
 
-A run reads corpus records, writes three tables to its own folder on shared
+A run reads corpus records, writes its tables to its own folder on shared
 storage and returns the model:
 
-* ``split``: the counts ``ngram, r0, r1`` (partition ``quarantined=false``)
-  and the passing lines without a usable count (``quarantined=true``),
-  both from one aggregation over one scan of the corpus, reread so later
-  stages start from a written table;
+* ``split``: sums per n-gram and the passing lines without a usable count
+  (``quarantined``), from one aggregation over one scan of the corpus;
+* ``counts``: the counts ``ngram, r0, r1``, from which later stages start;
 * ``classes``: the class statistics (Parquet, tiny);
 * ``result``: ``ngram TAB probability TAB`` lines, globally ordered by
   first word, second word and falling probability.
@@ -36,7 +35,7 @@ from twofold.operators.estimator import (
     half_counts,
     with_probability,
 )
-from twofold.session import new_run_dir
+from twofold.session import new_run_dir, write_table
 from twofold.sources.corpus import (
     corpus_of,
     counts_with_quarantine,
@@ -67,15 +66,6 @@ class Statistics:
         return with_probability(direction_sums(self.lookup(**lookup_options), mode))
 
 
-def write_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table and read it back, cutting the lineage."""
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def count_and_classify(spark: SparkSession, records: DataFrame, keys: Sequence[str] = (), run_dir: str | None = None) -> Statistics:
     """Write the counts and class tables of records with ``half``."""
     run_dir = run_dir or new_run_dir(spark, "statistics")
@@ -140,9 +130,9 @@ def estimate_lines(
     completed.  With ``per_corpus`` every corpus folder is estimated on its
     own, with the script named by its path.
 
-    The counts and the quarantine come out of one aggregation, written
-    once to ``split`` with a ``quarantined`` partition column; ``counts``
-    and ``quarantine`` are then read from it by partition.
+    The counts and the quarantine come out of one aggregation over one scan
+    of the corpus, written to ``split``; the table ``counts`` takes its rows
+    from there.
     """
     run_dir = run_dir or new_run_dir(spark, "estimate")
     if "source_file" not in lines.columns:
@@ -155,8 +145,9 @@ def estimate_lines(
     if on_malformed == "fail":
         stats = count_and_classify(spark, assign_half(records_of(parsed, on_malformed, keys)), keys, run_dir)
     elif on_malformed == "drop":
-        split = write_table(spark, counts_with_quarantine(parsed, keys), f"{run_dir}/split", ["quarantined"])
+        split = write_table(spark, counts_with_quarantine(parsed, keys), f"{run_dir}/split")
         counts = split.where(~F.col("quarantined")).select(*keys, "ngram", "r0", "r1")
+        counts = write_table(spark, counts, f"{run_dir}/counts")
         stats = statistics_of_counts(spark, counts, keys, run_dir)
     else:
         raise ValueError("on_malformed must be 'drop' or 'fail'")
@@ -168,7 +159,7 @@ def estimate_lines(
 
 def quarantine_of_run(spark: SparkSession, run_dir: str) -> DataFrame:
     """The quarantined lines of a run: ``record_id, source_file, line``."""
-    split = spark.read.parquet(f"{run_dir}/split").where(F.col("quarantined").cast("boolean"))
+    split = spark.read.parquet(f"{run_dir}/split").where("quarantined")
     return split.select(
         "record_id", "source_file", "line", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
     ).drop("_copy")

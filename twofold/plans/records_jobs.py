@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.operators import estimator as est
-from twofold.plans.estimate import corpus_records, estimate_records, write_table
+from twofold.plans.estimate import corpus_records, estimate_records
 from twofold.plans.sql_parts import STATISTICS, raw_records, typed_records, with_ctes
-from twofold.session import new_run_dir
+from twofold.session import new_run_dir, write_table
 from twofold.sources.corpus import read_typed_records
 from twofold.sources.text_io import write_tsv
 

@@ -19,7 +19,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "twofold.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -66,6 +66,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table and read it back, cutting the lineage."""
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_table(spark: SparkSession, path: str) -> None:
+    """Delete the folder of a table that the running job wrote itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def build_session(master: str = "local[*]", app: str = "twofold", partitions: int = 8, **conf) -> SparkSession:
     """A session with the settings the jobs assume (AQE on, UI off)."""
     builder = (

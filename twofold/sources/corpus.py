@@ -99,11 +99,6 @@ def records_of(parsed: DataFrame, on_malformed: str = "drop", keys: tuple[str, .
     return kept.select(*keys, "record_id", "ngram", "occurrences")
 
 
-def quarantine_of(parsed: DataFrame) -> DataFrame:
-    """Passing lines without a usable count: ``record_id, source_file, line``."""
-    return parsed.where(F.col("malformed")).select("record_id", "source_file", "line")
-
-
 def counts_with_quarantine(parsed: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Counts and quarantine of parsed lines in one aggregation.
 

@@ -40,11 +40,12 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def write_tsv(df: DataFrame, columns: Sequence[str], path: str, partition_by: Sequence[str] = (), trailing_tab: bool = False) -> str:
-    """Write the columns of ``df`` as headerless tab-separated lines."""
+    """Write the columns of ``df`` as headerless tab-separated lines, in no order.
+
+    With ``partition_by``, the rows of each folder are brought together first
+    and large folders split again, so the number of files follows the data.
+    """
     lines = df.select(*partition_by, tsv_line(df, columns, trailing_tab).alias("line"))
+    if partition_by:
+        lines = lines.hint("rebalance", *partition_by)
     return write_lines(lines, path, partition_by)
-
-
-def read_lines(spark, path: str) -> DataFrame:
-    """Text lines of a folder, one row per line (``line``)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")

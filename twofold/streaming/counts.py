@@ -15,12 +15,13 @@ double-counts rows:
   n-gram), moves each touched n-gram out of its old class and into its new
   one, and writes new versions of the counts and class tables.  Versions
   are numbered by batch, so a batch that is run again after a failure
-  rewrites the same version from the same previous one.
+  rewrites the same version from the same previous one.  The last two
+  versions stay; a run deletes the older ones that it wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.errors import AnalysisException
 
 from twofold.functions.scripts import passes_script
 from twofold.operators import estimator as est
+from twofold.session import delete_table
 from twofold.sources.corpus import table_path
 
 CONVERTED_TRIGRAMS = "conv/heb/3gram/"
@@ -80,6 +82,25 @@ def commit_version(spark: SparkSession, folder: str, version: int) -> None:
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{folder}/commits")
 
 
+class OldVersions:
+    """Deletes versions that a run wrote, once two later ones are committed.
+
+    The version before the latest stays, since a batch that is run again
+    starts from it.  Versions of earlier runs are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Sequence[str]):
+        self.spark, self.tables = spark, tables
+        self.written: list[int] = []
+
+    def committed(self, version: int) -> None:
+        self.written = [v for v in self.written if v != version] + [version]
+        while len(self.written) > 2:
+            old = self.written.pop(0)
+            for table in self.tables:
+                delete_table(self.spark, f"{table}/v={old}")
+
+
 def running_total(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Keep ``n_total``, the sum of all counts, in a one-row table."""
     total = records_of_interest(stream).agg(F.sum("occurrences").alias("n_total"))
@@ -98,6 +119,8 @@ def running_counts(spark: SparkSession, stream: DataFrame, table: str, checkpoin
     so no n-gram is held in streaming state.
     """
 
+    versions = OldVersions(spark, [table])
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         previous = latest_version(spark, table, before=batch_id)
         merged = est.half_counts(batch)
@@ -106,6 +129,7 @@ def running_counts(spark: SparkSession, stream: DataFrame, table: str, checkpoin
             merged = both.groupBy("ngram").agg(*[F.sum(c).cast("long").alias(c) for c in ("r0", "r1")])
         merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
         commit_version(spark, table, batch_id)
+        versions.committed(batch_id)
 
     _run(records_of_interest(stream).writeStream.foreachBatch(upsert), checkpoint)
     return read_latest(spark, table, "ngram string, r0 bigint, r1 bigint")
@@ -134,6 +158,7 @@ def class_moves(old: DataFrame, new: DataFrame) -> DataFrame:
 def maintain_classes(spark: SparkSession, folder: str, on_version: Callable[[int], None] | None = None):
     """Batch function keeping ``counts`` and ``classes`` versions in ``folder``."""
     counts_dir, classes_dir = f"{folder}/counts", f"{folder}/classes"
+    versions = OldVersions(spark, [counts_dir, classes_dir, f"{folder}/model"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         delta = est.half_counts(batch).select(
@@ -171,6 +196,7 @@ def maintain_classes(spark: SparkSession, folder: str, on_version: Callable[[int
         if on_version is not None:
             on_version(batch_id)
         commit_version(spark, folder, batch_id)
+        versions.committed(batch_id)
 
     return apply
 
