@@ -33,9 +33,11 @@ from twofold.llm.textscan import byte_codes, chunks, mix64, runs, span_starts
 LENGTH = 50
 GRAM = 20
 #: Bytes of text for each shard of the index; a task holds a shard's slices in memory.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 6_000_000
 #: Slice bytes that get a suffix array together.
 BATCH_BYTES = 1_000_000
+#: Slice bytes that a task sends on together.
+PACK_BYTES = 4_000_000
 _PLACE_BITS = 30
 
 
@@ -155,6 +157,11 @@ def _distinct(doc: list, begin: list, text: list):
 _SLICES = "shard int, docs binary, begins binary, sizes binary, text binary, gone_docs binary, gone_begins binary, gone_sizes binary"
 
 
+def _packed(rows: list[tuple]) -> pa.RecordBatch:
+    columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 7])]
+    return pa.RecordBatch.from_arrays(columns, names=[c.split(" ")[0] for c in _SLICES.split(", ")])
+
+
 def _cut_slices(shards: int):
     """Step 2: slices around shared anchors, packed by shard."""
 
@@ -185,11 +192,17 @@ def _cut_slices(shards: int):
             home = np.concatenate(home).astype(np.int64)
             kept, gone = (np.array(x, np.int64) for x in _distinct(doc, begin, text))
             docs, begins, sizes = np.array(doc, "<i8"), np.array(begin, "<i8"), np.array([len(t) for t in text], "<i4")
-            out = []
+            out, packed = [], 0
             for k in np.unique(home).tolist():
                 one, other = kept[home[kept] == k], gone[home[gone] == k]
                 out.append((k, docs[one].tobytes(), begins[one].tobytes(), sizes[one].tobytes(), b"".join([text[i] for i in one.tolist()]), docs[other].tobytes(), begins[other].tobytes(), sizes[other].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 7])], names=[c.split(" ")[0] for c in _SLICES.split(", ")])
+                packed += len(out[-1][4])
+                if packed > PACK_BYTES:
+                    yield _packed(out)
+                    out, packed = [], 0
+            if out:
+                yield _packed(out)
+            del text, out
 
     return cut
 
@@ -212,8 +225,9 @@ class SuffixLevels:
         if not known.all():
             self.levels.append(strings[~known])
         while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
-            upper = self.levels.pop()
-            self.levels[-1] = np.sort(np.concatenate([self.levels[-1], upper]), kind="stable")
+            merged = np.concatenate([self.levels.pop(), self.levels.pop()])
+            merged.sort(kind="stable")
+            self.levels.append(merged)
         return known
 
 
