@@ -277,13 +277,13 @@ def _scan_shard(table: pa.Table) -> pa.Table:
             out_begin.append(place[first])
             out_size.append(place[last] + LENGTH - place[first])
     # documents with a null id never come here, and a run may be found from several anchors
-    return _by_document(np.concatenate(out_doc), [np.concatenate(out_begin).astype("<i8"), np.concatenate(out_size).astype("<i8")], ["begins", "sizes"])
+    return pa.table([pa.array(np.concatenate(c).astype(np.int64)) for c in (out_doc, out_begin, out_size)], names=["doc_id", "begin", "size"])
 
 
-def _union(begins: list[bytes], sizes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _union(begins: list[int], sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Maximal removed runs from overlapping ones."""
-    begin = np.frombuffer(b"".join(begins), "<i8")
-    end = begin + np.frombuffer(b"".join(sizes), "<i8")
+    begin = np.array(begins, np.int64)
+    end = begin + np.array(sizes, np.int64)
     order = np.argsort(begin, kind="stable")
     begin, end = begin[order], np.maximum.accumulate(end[order])
     opens = np.append(True, begin[1:] > end[:-1])
@@ -329,11 +329,12 @@ def _removed(documents: DataFrame, values, added: dict[str, tuple[str, pa.DataTy
     flags = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("_anchors"))
     # both joins take the same columns of the documents, so that one shuffle of the texts serves both
     packed = keyed.join(flags.hint("merge"), "doc_id").mapInArrow(_cut_slices(shards), _SLICES)
-    gone = packed.groupBy("shard").applyInArrow(_scan_shard, "doc_id long, begins binary, sizes binary")
-    spans = gone.groupBy("doc_id").agg(F.collect_list("begins").alias("_begins"), F.collect_list("sizes").alias("_sizes"))
+    gone = packed.groupBy("shard").applyInArrow(_scan_shard, "doc_id long, begin long, size long")
+    spans = gone.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "size")).alias("_runs"))
+    spans = spans.select("doc_id", F.col("_runs.begin").alias("_begins"), F.col("_runs.size").alias("_sizes"))
     schema = documents.select("*", *[F.lit(None).cast(kind).alias(name) for name, (kind, _) in added.items()]).schema
     joined = keyed.join(spans.hint("merge"), "doc_id", "left").select(*documents.columns, "_begins", "_sizes")
-    nameless = documents.where(F.col("doc_id").isNull()).select("*", *[F.lit(None).cast("array<binary>").alias(c) for c in ("_begins", "_sizes")])
+    nameless = documents.where(F.col("doc_id").isNull()).select("*", *[F.lit(None).cast("array<long>").alias(c) for c in ("_begins", "_sizes")])
     return joined.unionByName(nameless).mapInArrow(_finish(values, list(added), [kind for _, kind in added.values()]), schema)
 
 
