@@ -130,6 +130,8 @@ def test_outliers_are_rejected(spark):
     rng = random.Random(4)
     data = [(k, sentence(rng, rng.randint(50, 300)), "en", "s") for k in range(300)]
     data += [(1000 + k, " ".join(w + "%%%" for w in sentence(rng, 100).split(" ")), "en", "s") for k in range(10)]
+    # menus: one-word entries between bars
+    data += [(2000 + k, " | ".join(sentence(rng, 60).split(" ")), "en", "s") for k in range(10)]
     kept = {r.doc_id for r in quality.quality_verdicts(spark.createDataFrame(data, "doc_id long, text string, lang string, source string")).where("kept").collect()}
     assert kept == set(range(300))
 

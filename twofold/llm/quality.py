@@ -33,8 +33,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 FEATURES = ("_length", "_word_size", "_symbols", "_lines", "_repeats")
 #: Smallest spread of each feature that counts as variation, so that a feature that hardly varies cannot reject on its own.
 LEAST_SPREAD = (0.5, 0.08, 0.12, 0.12, 0.12)
-#: Squared distance beyond which a text is an outlier. Counts have heavy tails, so this lies far above what normal data would need (42 for one in ten million).
-CUTOFF = 90.0
+#: Squared distance beyond which a text is an outlier; normal data passes it once in about 27,000 texts. Menus and link lists ("word | word | word") mostly lie between 30 and 55.
+CUTOFF = 28.0
 C_STEPS = 4
 #: Groups with fewer texts than this take the estimate of the whole table.
 FEWEST_IN_GROUP = 60
