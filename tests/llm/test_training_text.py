@@ -94,6 +94,20 @@ def test_fine_signatures_estimate_plain_similarity():
     assert abs((a == b).mean() - 496 / 696) < 0.08
 
 
+def test_repeated_passages_do_not_hide_similar_texts():
+    texts = []
+    for pair in range(60):
+        words = [f"p{pair}w{k}" for k in range(200)]
+        changed = [f"x{w}" if k in (100, 130, 160) else w for k, w in enumerate(words)]
+        texts += [" ".join(words), " ".join(changed + words[:60] * 19)]  # similarity 0.83
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    found = next(neardup._sign([batch])).to_pydict()
+    for k in range(0, len(texts), 2):
+        assert set(found["bands"][k]) & set(found["bands"][k + 1])
+        a, b = (np.frombuffer(found["registers"][j], "<u2") for j in (k, k + 1))
+        assert (a == b).mean() >= neardup.LEAST_AGREEMENT
+
+
 def test_tokens_equal_the_library(documents, rows, nothing):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(tokens.default_vocabulary())
     rng = random.Random(1)

@@ -1,19 +1,19 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document is a set of five-word shingles, each weighted by how often it
-occurs (on a logarithmic scale).  In ProbMinHash every shingle sends arrivals
-to the registers of the signature, as a Poisson process whose rate is the
-shingle's weight, and a register keeps its first arrival.  Two documents agree
-in a register with their probability Jaccard similarity.  Once all registers
-are taken, a shingle whose next arrival is later than every one of them stops,
-which ends the work early.
+A document is a set of five-word shingles.  In ProbMinHash every shingle sends
+arrivals to the registers of the signature, as a Poisson process whose rate is
+the shingle's weight, and a register keeps its first arrival.  All shingles
+weigh the same here, however often a text repeats them, so two documents agree
+in a register with the plain Jaccard similarity that decides about them.  Once
+all registers are taken, a shingle whose next arrival is later than every one
+of them stops, which ends the work early.
 
 Documents that agree in all registers of a band are candidates.  Each bucket
 of a band links its members to one leader, the member that meets most others,
 so a large group costs one pair per member instead of all pairs.  Exact Jaccard
 similarity of the shingles decides every pair.  Members of a bucket that are
-still in different groups afterwards are compared directly, if a finer and
-unweighted signature, made for these documents only, agrees often enough.
+still in different groups afterwards are compared directly, if a finer
+signature, made for these documents only, agrees often enough.
 """
 
 from __future__ import annotations
@@ -58,10 +58,10 @@ def _document_shingles(data: np.ndarray, starts: np.ndarray):
     return row[first], gram
 
 
-def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BAND_ROWS, weighted: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BAND_ROWS) -> tuple[np.ndarray, np.ndarray]:
     """ProbMinHash signatures of a chunk's texts, and how many distinct shingles each has.
 
-    Without weights, two texts agree in a register with their plain Jaccard similarity.
+    Two texts agree in a register with the Jaccard similarity of their shingle sets.
     """
     rows = len(starts) - 1
     row, gram = _document_shingles(data, starts)
@@ -69,9 +69,7 @@ def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BA
     row, gram = row[order], gram[order]
     opens = np.ones(len(row), bool)
     opens[1:] = (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])
-    at = np.flatnonzero(opens)
-    weight = 1 + np.log(np.diff(np.append(at, len(row)))) if weighted else np.ones(len(at))
-    row, gram = row[at], gram[at]
+    row, gram = row[opens], gram[opens]
     first, owner = np.full(rows * registers, np.inf), np.zeros(rows * registers, np.uint64)
     count = np.bincount(row, minlength=rows)
     clock, step = np.zeros(len(row)), 0
@@ -79,7 +77,7 @@ def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BA
         ahead = int(np.clip((1 << 15) // len(row), 1, 128))  # arrivals drawn at once
         draw = mix64(gram[:, None] + (np.arange(step + 1, step + 1 + ahead, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[None, :])
         step += ahead
-        wait = -np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / weight[:, None]
+        wait = -np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53))
         time = clock[:, None] + np.cumsum(wait, 1)
         place = row[:, None] * registers + (mix64(draw) % np.uint64(registers)).astype(np.int64)
         flat, when = place.ravel(), time.ravel()
@@ -88,7 +86,7 @@ def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BA
         owner[flat[won]] = np.repeat(gram, ahead)[won]
         clock = time[:, -1]
         active = clock < first.reshape(rows, registers).max(1)[row]
-        row, gram, weight, clock = row[active], gram[active], weight[active], clock[active]
+        row, gram, clock = row[active], gram[active], clock[active]
     return owner.reshape(rows, registers), count
 
 
@@ -119,7 +117,7 @@ def _sign(batches):
 def _sign_finely(batches):
     """The lowest byte of each register is enough: equal registers stay equal, and others rarely meet."""
     for batch in batches:
-        fine = [row.tobytes() for _, _, data, starts in chunks(batch.column("text")) for row in signatures(data, starts, FINE_REGISTERS, weighted=False)[0].astype(np.uint8)]
+        fine = [row.tobytes() for _, _, data, starts in chunks(batch.column("text")) for row in signatures(data, starts, FINE_REGISTERS)[0].astype(np.uint8)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fine, pa.binary())], names=["member", "fine"])
 
 
