@@ -162,6 +162,17 @@ def test_languages_of_unseen_texts(spark, documents, nothing):
     assert language.with_language(documents, language.train(nothing)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    rng = random.Random(8)
+    few = [sentence(rng, 40, ("schü", "ung", "keit")) for _ in range(3)]
+    copies = spark.range(60_000).select(F.array(*map(F.lit, few))[(F.col("id") % 3).cast("int")].alias("text"), F.lit("bb").alias("lang"))
+    data = [(sentence(rng, 40), "aa") for _ in range(40)] + [(sentence(rng, 9000, ("eau", "oui", "tion")), "cc") for _ in range(2)]
+    table = copies.unionByName(spark.createDataFrame(data, "text string, lang string"))
+    sample = Counter(r.lang for r in language.labelled_sample(table, "lang", 20).select("lang").collect())
+    assert sample == {"aa": 20, "bb": 3, "cc": 2}
+    assert language.train(table, per_language=20).languages == ["aa", "bb", "cc"]
+
+
 def test_toxic_words_are_learned(documents):
     rng = random.Random(6)
     texts = [sentence(rng, 40) + (" vilest word" if k % 2 else "") + " " + sentence(rng, 20) for k in range(400)]

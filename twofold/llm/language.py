@@ -25,8 +25,6 @@ FEATURE_BITS = 13
 #: Labelled texts per language that a model is fitted on, and how many of them are landmarks.
 TEXTS_PER_LANGUAGE = 300
 LANDMARKS_PER_LANGUAGE = 32
-#: Longest text, in characters, that may serve as a labelled example.
-LONGEST_EXAMPLE = 20_000
 _ROWS = 256
 
 
@@ -84,8 +82,8 @@ def presence_blocks(column: pa.Array):
             yield first + low, present, lettered[low:high]
 
 
-def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS_PER_LANGUAGE, penalty: float = 1e-2) -> LanguageModel:
-    """Fit on labelled texts; the first ``landmarks`` texts of each language are its landmarks.
+def fit(present: np.ndarray, languages: list[str], landmarks: int = LANDMARKS_PER_LANGUAGE, penalty: float = 1e-2) -> LanguageModel:
+    """Fit on the n-gram presence of labelled texts; the first ``landmarks`` texts of each language are its landmarks.
 
     With no labelled text the model knows no language and every text is undetermined.
     """
@@ -94,8 +92,7 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS_PER_L
         none = np.zeros((0, 1 << FEATURE_BITS), np.float32)
         return LanguageModel([], none, np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
     label = np.array([names.index(x) for x in languages])
-    present = np.vstack([x for _, x, _ in presence_blocks(pa.array(texts, pa.string()))])
-    present /= np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
+    present = present / np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
     chosen = np.concatenate([np.flatnonzero(label == k)[:landmarks] for k in range(len(names))])
     marks = present[chosen]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
@@ -127,28 +124,35 @@ def detect(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarr
     return best, score
 
 
-def labelled_sample(documents: DataFrame, label: str, per_label: int = TEXTS_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """A repeatable sample of at most ``per_label`` texts for each value of ``label``.
+def labelled_sample(documents: DataFrame, label: str, per_label: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+    """A repeatable sample of at most ``per_label`` distinct texts for each value of ``label``.
 
-    Texts are drawn by a hash of their content.  A first pass counts the
-    labels, so the second one sorts about twice the wanted rows and no more.
+    Texts are drawn by a hash of their content, and copies count once.  A
+    first pass estimates how many texts each label has, so the second one
+    sorts about twice the wanted rows and no more.
     """
-    rows = documents.where(F.col(label).isNotNull() & F.length("text").between(1, LONGEST_EXAMPLE))
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
-    if not counts:
-        return []
+    rows = documents.where(F.col(label).isNotNull() & (F.col("text") != "")).select("text", label)
+    counts = {r[0]: r[1] for r in rows.groupBy(label).agg(F.approx_count_distinct("text")).collect()}
     draw = F.xxhash64("text")
-    chance = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, (2 * per_label + 50) / n))])
-    drawn = rows.where(F.pmod(draw, F.lit(1 << 20)) < chance[F.col(label)] * (1 << 20))
+    chance = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, (2 * per_label + 50) / max(1, n)))])
+    drawn = rows.where(F.pmod(draw, F.lit(1 << 20)) < chance[F.col(label)] * (1 << 20)) if counts else rows.limit(0)
     order = Window.partitionBy(label).orderBy(draw, "text")
-    kept = drawn.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label)
-    return [(r[0], r[1]) for r in kept.orderBy(label, "_rank").select("text", label).collect()]
+    return drawn.distinct().withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label)
+
+
+def _packed_presence(batches):
+    """One bit for each n-gram feature, so that a text of any length takes 1 KB."""
+    for batch in batches:
+        packed = [row.tobytes() for _, present, _ in presence_blocks(batch.column("text")) for row in np.packbits(present > 0, axis=1)]
+        yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("rank"), pa.array(packed, pa.binary())], names=["label", "rank", "present"])
 
 
 def train(documents: DataFrame, label: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on a bounded sample of the labelled rows of a table."""
-    sample = labelled_sample(documents, label, per_language)
-    return fit([t for t, _ in sample], [k for _, k in sample])
+    sample = labelled_sample(documents, label, per_language).select(F.col(label).alias("label"), F.col("_rank").alias("rank"), "text")
+    rows = sorted(tuple(r) for r in sample.mapInArrow(_packed_presence, "label string, rank int, present binary").collect())
+    packed = np.frombuffer(b"".join(r[2] for r in rows), np.uint8).reshape(len(rows), (1 << FEATURE_BITS) // 8)
+    return fit(np.unpackbits(packed, axis=1).astype(np.float32), [r[0] for r in rows])
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
