@@ -1,6 +1,7 @@
 """Text, SequenceFile and saved-table formats."""
 import glob
 
+import pytest
 
 from twofold.operators.context import context_order, rank_within_context, with_context
 from twofold.plans.estimate import write_result
@@ -19,6 +20,16 @@ def test_sequencefile_round_trip_keeps_every_line(spark, scratch):
     write_sequencefile(df, path)
     back = sorted(tuple(r) for r in read_sequencefile(spark, path).collect())
     assert back == sorted(lines)
+    head = open(glob.glob(f"{path}/part-*")[0], "rb").read(100)
+    assert b"org.apache.hadoop.io.LongWritable" in head and b"org.apache.hadoop.io.Text" in head
+
+
+def test_sequencefile_of_missing_values(spark, scratch):
+    lines = spark.createDataFrame([(1, None), (None, "no key")], "record_id long, line string")
+    write_sequencefile(lines.where("record_id = 1"), f"{scratch}/null-line")
+    assert [tuple(r) for r in read_sequencefile(spark, f"{scratch}/null-line").collect()] == [(1, "")]
+    with pytest.raises(Exception, match="needs a record_id"):
+        write_sequencefile(lines, f"{scratch}/null-key")
 
 
 def test_result_text_is_unquoted_and_java_formatted(spark, scratch):

@@ -2,125 +2,56 @@
 
 A corpus SequenceFile holds one record per line: a ``LongWritable`` key
 (the row number, whose parity picks the half) and a ``Text`` value (the
-line).  Reading goes through Hadoop's own SequenceFile input format, so the
-rows pass through Python once; convert a large corpus to Parquet once
-(:func:`twofold.sources.corpus.convert_lines`) and estimate from there.
+line).  Hadoop's own classes read and write them inside the JVM, so no row
+passes through Python.
 
-Writing happens in the tasks: each partition encodes its records as an
-uncompressed SequenceFile (format version 6) and writes one part file
-through ``pyarrow.fs``, so any file system pyarrow reaches (local, HDFS,
-object stores) works.  PySpark's own writer cannot be used: it stores every
-key that fits in 32 bits as an ``IntWritable``.  A part file is written
-under a hidden name and renamed when complete, and the job writes
-``_SUCCESS`` last, so readers never take a partial folder for a finished
-one.  A retried task rewrites its own part file.
+PySpark's ``saveAsSequenceFile`` cannot be used for writing: it stores every
+key that fits in 32 bits as an ``IntWritable``.  Here the keys and lines are
+typed on the way, by the converters that Spark's Scala interface uses.
 """
 
 from __future__ import annotations
 
-import io
-import os
-import struct
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-RAW_SCHEMA = StructType([StructField("record_id", LongType(), False), StructField("line", StringType(), True)])
-
-TEXT = "org.apache.hadoop.io.Text"
-LONG = "org.apache.hadoop.io.LongWritable"
-VERSION = 6
-SYNC_SIZE = 16
-# Bytes written between sync markers, which let readers split a file.
-SYNC_INTERVAL = 100 * 1024
-
-
-def _vlong(value: int) -> bytes:
-    """Hadoop's variable-length integer (``WritableUtils.writeVLong``)."""
-    if -112 <= value <= 127:
-        return struct.pack(">b", value)
-    size = -112
-    if value < 0:
-        value ^= -1
-        size = -120
-    tmp = value
-    while tmp != 0:
-        tmp >>= 8
-        size -= 1
-    count = -(size + 120) if size < -120 else -(size + 112)
-    return struct.pack(">b", size) + value.to_bytes(count, "big")
-
-
-def _text(data: bytes) -> bytes:
-    return _vlong(len(data)) + data
-
-
-def header(sync: bytes) -> bytes:
-    """File header: magic, classes, no compression, no metadata, sync."""
-    return (
-        b"SEQ" + bytes([VERSION]) + _text(LONG.encode()) + _text(TEXT.encode())
-        + b"\x00\x00" + struct.pack(">i", 0) + sync
-    )
-
-
-def encode_records(keys, lines, sync: bytes, written: int) -> tuple[bytes, int]:
-    """Records ``(key, line)`` as bytes; returns them and the new offset."""
-    out = io.BytesIO()
-    last_sync = written
-    for key, line in zip(keys, lines):
-        if written - last_sync >= SYNC_INTERVAL:
-            out.write(struct.pack(">i", -1) + sync)
-            written += 4 + SYNC_SIZE
-            last_sync = written
-        value = _text(("" if line is None else line).encode("utf-8"))
-        record = struct.pack(">ii", 8 + len(value), 8) + struct.pack(">q", int(key)) + value
-        out.write(record)
-        written += len(record)
-    return out.getvalue(), written
-
-
-def _writer(path: str):
-    def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-        from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-        part = TaskContext.get().partitionId()
-        filesystem, root = pafs.FileSystem.from_uri(path)
-        final = f"{root}/part-{part:05d}"
-        hidden = f"{root}/.part-{part:05d}-{uuid.uuid4().hex}"
-        sync = os.urandom(SYNC_SIZE)
-        rows = 0
-        with filesystem.open_output_stream(hidden) as stream:
-            head = header(sync)
-            stream.write(head)
-            written = len(head)
-            for batch in batches:
-                data, written = encode_records(batch["record_id"].tolist(), batch["line"].tolist(), sync, written)
-                stream.write(data)
-                rows += len(batch)
-        filesystem.move(hidden, final)
-        yield pd.DataFrame({"part": [part], "rows": [rows]})
 
-    return write_partition
+def _types(spark: SparkSession):
+    """Dataset encoder of ``(long, string)`` pairs and the class tags of both."""
+    jvm = spark._jvm
+    encoders, tag = jvm.org.apache.spark.sql.Encoders, jvm.scala.reflect.ClassTag
+    string = jvm.java.lang.Class.forName("java.lang.String")
+    return encoders.tuple(encoders.LONG(), encoders.STRING()), tag.Long(), tag.apply(string)
 
 
 def write_sequencefile(lines: DataFrame, path: str) -> str:
-    """Write ``record_id, line`` rows as a SequenceFile folder of part files."""
-    from pyarrow import fs as pafs
-
-    filesystem, root = pafs.FileSystem.from_uri(path)
-    filesystem.create_dir(root)
-    written = lines.select("record_id", "line").mapInPandas(_writer(path), "part int, rows long")
-    written.collect()
-    with filesystem.open_output_stream(f"{root}/_SUCCESS"):
-        pass
+    """Write ``record_id, line`` rows as a new SequenceFile folder.
+
+    A null line is stored as an empty one; a null ``record_id`` stops the job.
+    """
+    spark = lines.sparkSession
+    jvm = spark._jvm
+    encoder, key, value = _types(spark)
+    no_key = F.raise_error(F.lit("a SequenceFile record needs a record_id")).cast("long")
+    stored = lines.select(F.coalesce(F.col("record_id").cast("long"), no_key).alias("_1"), F.coalesce("line", F.lit("")).alias("_2"))
+    pairs = getattr(stored._jdf, "as")(encoder).rdd()
+    writable = jvm.org.apache.spark.WritableFactory
+    writer = jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+        pairs, key, value, writable.longWritableFactory(), writable.stringWritableFactory()
+    )
+    writer.saveAsSequenceFile(path, jvm.scala.Option.empty())
     return path
 
 
-def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
-    """Read a corpus SequenceFile folder as ``record_id long, line string``."""
-    pairs = spark.sparkContext.sequenceFile(path, LONG, TEXT)
-    return spark.createDataFrame(pairs.map(lambda kv: (int(kv[0]), kv[1])), RAW_SCHEMA)
+def read_sequencefile(spark: SparkSession, path: str, min_partitions: int = 2) -> DataFrame:
+    """Read a corpus SequenceFile folder as ``record_id long, line string``.
+
+    Hadoop splits large files at their sync markers into at least
+    ``min_partitions`` pieces.
+    """
+    encoder, key, value = _types(spark)
+    converter = spark._jvm.org.apache.spark.WritableConverter
+    pairs = spark.sparkContext._jsc.sc().sequenceFile(
+        path, min_partitions, key, value, converter.longWritableConverterFn(), converter.stringWritableConverterFn()
+    )
+    return DataFrame(spark._jsparkSession.createDataset(pairs, encoder).toDF(), spark).toDF("record_id", "line")
