@@ -1,11 +1,13 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
 Targets share a token budget by weight and never exceed twice a source's own
-size.  Each target is then filled with equal blocks of tokens: the k-th block
-of a source has the quotient ``target / (2k - 1)``, and blocks go to the highest
-quotients.  The same rule divides a source's blocks over its shards, which
-gives every shard an integer quota, and a seeded choice of blocks fills it.
-Everything is built-in column work; one source may hold most of the rows.
+size.  Each target is then filled with equal blocks of tokens, of one token
+unless told otherwise: the k-th block of a source has the quotient
+``target / (2k - 1)``, and blocks go to the highest quotients.  The same rule
+divides a source's blocks over its shards, which gives every shard an integer
+quota, and a seeded choice of blocks fills it.  Everything is built-in column
+work; one source may hold most of the rows.  The sources themselves, a few
+numbers each, are ranked in one task.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from twofold.llm.scratch import Scratch
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MOST_REPEATS = 2
-BLOCK_TOKENS = 64
-#: Tokens of a source for each of its shards; a shard's documents are put in order together.
+BLOCK_TOKENS = 1
+#: Tokens and documents of a source for each of its shards; a shard's documents are put in order together.
 SHARD_TOKENS = 2_000_000
+SHARD_DOCUMENTS = 200_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -53,23 +56,22 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, budget: float = B
 def apportion(units: DataFrame, group: list[str], unit: str) -> DataFrame:
     """Add ``quota``: the blocks of each unit, of ``_blocks`` for its whole group.
 
-    Units have ``_share`` (what they should get, in any measure).  All
-    quotients from a common level up are taken at once, which leaves a few
-    blocks per group too many or too few; those are settled by ranking the
-    next quotients one by one.
+    Units have ``_share`` (what they should get, in any measure).  A unit's
+    quotients from a common level up number its share over that level, rounded,
+    so the level that hands out all blocks lies between two that are easily
+    named: n units miss or exceed the whole by half a block each at most.  All
+    quotients above the upper level are taken at once.  Those between the two
+    levels, about two for each unit, are ranked one by one.
     """
     whole = Window.partitionBy(*group)
-    part = F.when(F.sum("_share").over(whole) > 0, F.col("_share") / F.sum("_share").over(whole)).otherwise(0.0)
-    first = units.withColumn("_part", part).withColumn("quota", F.floor(F.col("_blocks") * F.col("_part") + 0.5))
-    first = first.withColumn("_short", F.when(F.col("_part") > 0, F.col("_blocks") - F.sum("quota").over(whole)).otherwise(0))
-    # a unit can gain or lose about its part of the difference, and one more
-    offers = F.least(F.abs("_short"), F.ceil(F.abs("_short") * F.col("_part")) + 1, F.when(F.col("_short") < 0, F.col("quota")).otherwise(F.abs("_short")))
-    steps = first.where((F.col("_short") != 0) & (offers > 0)).withColumn("_step", F.explode(F.sequence(F.lit(1), offers.cast("int"))))
-    block = F.when(F.col("_short") > 0, F.col("quota") + F.col("_step")).otherwise(F.col("quota") - F.col("_step") + 1)
-    steps = steps.withColumn("_quotient", F.col("_part") / (2 * block - 1))
-    best = F.row_number().over(whole.orderBy(F.when(F.col("_short") > 0, -F.col("_quotient")).otherwise(F.col("_quotient")), unit))
-    moved = steps.withColumn("_rank", best).where(F.col("_rank") <= F.abs("_short")).groupBy(*group, unit).agg(F.sum(F.signum("_short")).cast("long").alias("_moved"))
-    return first.join(moved, [*group, unit], "left").withColumn("quota", F.col("quota") + F.coalesce("_moved", F.lit(0))).drop("_part", "_short", "_moved", "_share", "_blocks")
+    total, half = F.sum("_share").over(whole), F.count_if(F.col("_share") > 0).over(whole) / 2 + 1
+    blocks_at = lambda blocks: F.when(total > 0, F.floor(F.greatest(blocks, F.lit(0.0)) * F.col("_share") / total + 0.5)).otherwise(0).cast("long")
+    sure = units.withColumn("quota", blocks_at(F.col("_blocks") - half)).withColumn("_most", blocks_at(F.col("_blocks") + half))
+    sure = sure.withColumn("_left", F.col("_blocks") - F.sum("quota").over(whole))
+    steps = sure.where(F.col("_most") > F.col("quota")).withColumn("_block", F.explode(F.sequence(F.col("quota") + 1, F.col("_most"))))
+    best = F.row_number().over(whole.orderBy((F.col("_share") / (2 * F.col("_block") - 1)).desc(), unit))
+    more = steps.withColumn("_rank", best).where(F.col("_rank") <= F.col("_left")).groupBy(*group, unit).agg(F.count("*").alias("_more"))
+    return sure.join(more, [*group, unit], "left").withColumn("quota", F.col("quota") + F.coalesce("_more", F.lit(0))).drop("_most", "_left", "_more", "_share", "_blocks")
 
 
 def mixing_plan(documents: DataFrame, seed: int = 17, block: int = BLOCK_TOKENS) -> DataFrame:
@@ -82,12 +84,12 @@ def mixing_plan(documents: DataFrame, seed: int = 17, block: int = BLOCK_TOKENS)
     scratch = Scratch(documents.sparkSession, "mixing")
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     sized = scratch.table(documents.select("doc_id", key.alias("_source"), word_count(F.col("text")).alias("size")), "sizes")
-    sources = sized.groupBy("_source").agg(F.sum("size").alias("source_size")).withColumn("source", F.when(F.col("_source") != "", F.substring("_source", 2, 1 << 30)))
+    sources = sized.groupBy("_source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_documents")).withColumn("source", F.when(F.col("_source") != "", F.substring("_source", 2, 1 << 30)))
     targets = source_targets(sources).drop("source")
     total = F.round(F.sum("target").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) / block)
     quotas = apportion(targets.withColumn("_all", F.lit(0)).withColumn("_share", F.col("target")).withColumn("_blocks", total.cast("long")), ["_all"], "_source").drop("_all")
     quotas = scratch.table(quotas.withColumnRenamed("quota", "_source_blocks"), "sources")
-    shards = F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_TOKENS))
+    shards = F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_TOKENS), F.ceil(F.col("_documents") / SHARD_DOCUMENTS))
     placed = sized.join(quotas, "_source").withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), shards))
     units = placed.groupBy("_source", "_shard").agg(F.sum("size").alias("_tokens"), F.first("_source_blocks").alias("_blocks"))
     units = scratch.table(apportion(units.withColumn("_share", F.col("_tokens").cast("double")), ["_source"], "_shard"), "shards")
@@ -116,8 +118,8 @@ def mix(documents: DataFrame, **options) -> DataFrame:
     """The mixed table: a row for each time a document is used, none for those left out.
 
     A document that a block's edge cuts gives the words on the inner side,
-    joined by single spaces.  Documents without a word are not in the mix.
-    ``doc_id`` names one document.
+    joined by single spaces.  Documents without a word are not in the mix, nor
+    are rows without a ``doc_id``, which names one document.
     """
     plan = mixing_plan(documents, **options).select("doc_id", F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
