@@ -16,7 +16,8 @@ from twofold.llm.scratch import Scratch
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 DAMPING = 0.85
-ROUNDS = 8
+#: Ranks sum to 1 at most; they may miss this much of it in all.
+TOLERANCE = 1e-6
 #: A host is blocked when its distrust is more than this many times its trust.
 MOST_DISTRUST = 1.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -38,35 +39,37 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fits
 
 
-def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Distinct links ``source, target`` between hosts.
-
-    A host links to the hosts its pages point at, and to the host one label up
-    (``blog.a.org`` to ``a.org``) where that has pages too.
-    """
+def host_links(pages: DataFrame) -> DataFrame:
+    """Distinct links ``source, target`` from hosts to those that their pages point at."""
     targets = F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""), F.lit(1))
     linked = pages.where(F.col("host") != "").select(F.col("host").alias("source"), F.explode(F.array_distinct(targets)).alias("target"))
-    above = hosts.select(F.col("host").alias("source"), F.regexp_replace("host", r"\A[^.]*\.", "").alias("target"))
-    above = above.join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target")
-    return linked.withColumn("target", F.translate("target", _UPPER, _LOWER)).unionByName(above).where("source <> target and target <> ''").distinct()
+    return linked.withColumn("target", F.translate("target", _UPPER, _LOWER)).where("source <> target and target <> ''").distinct()
 
 
-def personalised_rank(links: DataFrame, seeds: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
+def personalised_rank(links: DataFrame, seeds: DataFrame, scratch: Scratch, tolerance: float = TOLERANCE) -> DataFrame:
     """PageRank ``host, rank`` that restarts at the seeds, all of equal weight.
 
-    What a host without links holds returns to no one, so ranks sum to at most 1.
+    What a host without links holds returns to no one, so ranks sum to at most
+    1.  A round moves the rank that arrived in the round before (``wave``) one
+    link on.  The rounds end when no new host was reached and all rank still to
+    come is below the tolerance, so even the far end of a chain has its rank.
     """
     count = seeds.count()
-    start = seeds.select("host", F.lit(1.0 / max(1, count)).alias("rank"))
+    start = F.lit((1 - DAMPING) / max(1, count))
+    state = seeds.select("host", start.alias("rank"), start.alias("wave"))
     if not count:
-        return start
+        return state.drop("wave")
     fan = links.groupBy("source").agg(F.count("*").alias("fan"))
     weighed = scratch.table(links.join(fan, "source"), "links")
-    rank = start
-    for _ in range(rounds):
-        moved = weighed.join(rank.withColumnRenamed("host", "source"), "source").select(F.col("target").alias("host"), (F.col("rank") * DAMPING / F.col("fan")).alias("rank"))
-        rank = scratch.table(moved.unionByName(start.withColumn("rank", F.col("rank") * (1 - DAMPING))).groupBy("host").agg(F.sum("rank").alias("rank")), "rank")
-    return rank
+    reached = count
+    while True:
+        moved = weighed.join(state.withColumnRenamed("host", "source"), "source").select(F.col("target").alias("host"), F.lit(0.0).alias("rank"), (F.col("wave") * DAMPING / F.col("fan")).alias("wave"))
+        summed = moved.unionByName(state.withColumn("wave", F.lit(0.0))).groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("wave").alias("wave"))
+        state = scratch.table(summed.withColumn("rank", F.col("rank") + F.col("wave")), "rank")
+        hosts, wave = state.agg(F.count("*"), F.sum("wave")).first()
+        if hosts == reached and wave * DAMPING / (1 - DAMPING) < tolerance:
+            return state.drop("wave")
+        reached = hosts
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
@@ -74,7 +77,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFr
 
     A null address, or one without ``://``, has an empty host and path; such
     pages fit no rule and are allowed, as are hosts that neither trust nor
-    distrust reaches.
+    distrust reaches.  Each row is judged, repeated ones alike.
     """
     rules = RULES if rules is None else rules
     scratch = Scratch(pages.sparkSession, "hosts")
@@ -85,7 +88,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFr
     judged = judged.withColumn("_ruled", by_rule[F.col("rule")])
     share = lambda verdict: F.count_if(F.col("_ruled") == verdict) * 2 > F.count("*")
     hosts = scratch.table(judged.where("host <> ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")), "hosts")
-    links = scratch.table(host_links(placed, hosts), "links")
+    links = scratch.table(host_links(placed), "links")
     trust = personalised_rank(links, hosts.where("allowed").select("host"), scratch)
     against = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
     distrust = personalised_rank(against, hosts.where("blocked").select("host"), scratch)
