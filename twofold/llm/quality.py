@@ -36,8 +36,8 @@ LEAST_SPREAD = (0.5, 0.08, 0.12, 0.12, 0.12)
 #: Squared distance beyond which a text is an outlier; normal data passes it once in about 27,000 texts. Menus and link lists ("word | word | word") mostly lie between 30 and 55.
 CUTOFF = 28.0
 C_STEPS = 4
-#: Groups with fewer texts than this take the estimate of the whole table.
-FEWEST_IN_GROUP = 60
+#: Texts of a group that weigh as much as the estimate of the whole table.
+PRIOR_TEXTS = 60
 #: Most groups whose estimates (about 250 bytes each) are broadcast; beyond, only those of large groups are.
 MOST_BROADCAST_GROUPS = 50_000
 
@@ -170,13 +170,36 @@ def mcd_estimates(rows: DataFrame, scratch: Scratch, steps: int = C_STEPS) -> Da
     return model
 
 
+def shrink(model: DataFrame, prior: float = PRIOR_TEXTS) -> DataFrame:
+    """Draw each group's centre and covariance towards the whole table's, the more the fewer texts it has.
+
+    The estimate of a group of n texts has the weight ``n / (n + prior)``.
+    """
+    size = len(FEATURES)
+    whole = model.where(F.col("_group") == "").first()
+    if whole is None:
+        return model
+    centre, spread = np.array(whole["_centre"]), np.linalg.inv(np.array(whole["_inverse"]).reshape(size, size))
+
+    def blend(batches):
+        for frame in batches:
+            rows = []
+            for r in frame.itertuples(index=False, name=None):
+                own = 2 * r[1] / (2 * r[1] + prior)  # an estimate rests on half of the texts
+                mixed = own * np.linalg.inv(np.array(r[3]).reshape(size, size)) + (1 - own) * spread
+                rows.append((r[0], r[1], own * np.array(r[2]) + (1 - own) * centre, np.linalg.inv(mixed).ravel()))
+            yield pd.DataFrame(rows, columns=["_group", "_n", "_centre", "_inverse"])
+
+    return model.select("_group", "_n", "_centre", "_inverse").mapInPandas(blend, _MODEL)
+
+
 def quality_verdicts(documents: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Statistics and verdict for every row of ``doc_id, text, lang, source``.
 
     ``base_failed`` marks texts with under ten words or with more than a fifth
     of their words in repeated windows; the outlier test judges the rest, from
     estimates that leave the failed ones out.  A null language or source forms
-    a group of its own.  Groups too small for an estimate are held against the
+    a group of its own.  The smaller a group, the more its estimate leans on the
     whole table's.
     """
     scratch = Scratch(documents.sparkSession, "quality")
@@ -186,17 +209,10 @@ def quality_verdicts(documents: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     stored = scratch.table(counted.withColumn("base_failed", failed), "statistics")
     rows = stored.select("*", *features())
     sound = rows.where(~F.col("base_failed")).select("_group", *FEATURES)
-    # "" is the whole table; its estimate serves small groups
+    # "" is the whole table
     both = sound.select(F.explode(F.array(F.lit(""), F.col("_group"))).alias("_group"), *FEATURES)
-    model = mcd_estimates(both, scratch)
-    whole = model.where(F.col("_group") == "").select(F.col("_centre").alias("_all_centre"), F.col("_inverse").alias("_all_inverse"))
-    own = F.col("_n") >= FEWEST_IN_GROUP // 2
-    judged = (
-        _with_estimates(rows, model, "left")
-        .join(F.broadcast(whole), F.lit(True), "left")  # a single row
-        .withColumn("_centre", F.when(own, F.col("_centre")).otherwise(F.col("_all_centre")))
-        .withColumn("_inverse", F.when(own, F.col("_inverse")).otherwise(F.col("_all_inverse")))
-    )
+    model = scratch.table(shrink(mcd_estimates(both, scratch)), "estimates")
+    judged = _with_estimates(rows, model, "left")
     kept = ~F.col("base_failed") & F.coalesce(_distance() <= cutoff, F.lit(True))
     return judged.select("doc_id", *STATISTICS, "base_failed", kept.alias("kept"), _distance().alias("distance"))
 
