@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.llm.textscan import chunks, letter_codes, mix64
@@ -155,11 +155,17 @@ def train(documents: DataFrame, label: str = "lang", per_language: int = TEXTS_P
     return fit(np.unpackbits(packed, axis=1).astype(np.float32), [r[0] for r in rows])
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` for the whole ``text`` of every row.
 
-    A null text and a text without a letter are ``und`` with score 0.  All
-    other columns pass through; columns already named ``lang_pred`` or
+    A null text and a text without a letter (of any script) are ``und`` with
+    score 0, and so is every text if the model has no language.  All other
+    columns pass through; columns already named ``lang_pred`` or
     ``score`` are replaced.
     """
     documents = documents.drop("lang_pred", "score")
@@ -172,7 +178,9 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             columns = [*batch.columns, pa.array([names[k] for k in best], pa.string()), pa.array(score, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "lang_pred", "score"])
 
-    return documents.mapInArrow(label, schema)
+    lettered = has_letter(F.col("text"))
+    labelled = documents.mapInArrow(label, schema)
+    return labelled.withColumn("lang_pred", F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED)).withColumn("score", F.when(lettered, F.col("score")).otherwise(0.0))
 
 
 def document_languages(spark, tables_dir: str) -> DataFrame:
