@@ -99,13 +99,11 @@ def _shared_anchors(shards: int):
             shard = (value >> np.uint64(32)) % np.uint64(shards)
             short = value.astype(np.uint32)
             order = np.argsort(shard, kind="stable")
-            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+            present, bounds = np.unique(shard[order], return_index=True)
             out = []
-            for k in range(shards):
-                own = order[bounds[k] : bounds[k + 1]]
-                if len(own):
-                    one, many = own[~several[own]], own[several[own]]
-                    out.append((k, doc[one].astype("<i8").tobytes(), short[one].tobytes(), short[many[opens[many]]].tobytes(), doc[many].astype("<i8").tobytes(), short[many].tobytes()))
+            for k, own in zip(present.tolist(), np.split(order, bounds[1:])):
+                one, many = own[~several[own]], own[several[own]]
+                out.append((k, doc[one].astype("<i8").tobytes(), short[one].tobytes(), short[many[opens[many]]].tobytes(), doc[many].astype("<i8").tobytes(), short[many].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*out) if out else [[]] * 6, [pa.int32(), *[pa.binary()] * 5])], names=["shard", "docs", "anchors", "common", "common_docs", "common_anchors"])
 
     return collect
