@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from twofold.llm import archives, language, mixing, neardup, quality, repeats, tokens, topk, toxicity, urls
+from twofold.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, spans int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -195,8 +196,11 @@ def test_search_equals_brute_force(spark):
 
 
 def test_rules_and_trust(spark):
-    pages = [(1, "http://A.Example.net/en/x?y", None), (2, "https://b.net/", '<a href="http://c.org/">'), (3, "http://c.org/z", '<a href="https://b.net/q">'), (4, None, None), (5, "no address", ""), (6, "http://x.com", "")]
-    found = {r.page_id: r for r in urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    pages = [(1, "http://A.Example.net/en/x?y", None), (2, "https://b.net/", '<a href="http://c.org/">'), (3, "http://c.org/z", '<a href="https://b.net/q">'), (4, None, None), (5, "no address", ""), (6, "http://x.com", ""), (6, "http://x.com", "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = urls.judge_pages(table).collect()
+    found = {r.page_id: r for r in rows}
+    assert len(rows) == len(pages) and urls.judge_pages(table.where("false")).count() == 0
     assert (found[1].host, found[1].path, found[1].rule, found[1].verdict) == ("a.example.net", "/en/x", "example.net/en/", "allow")
     assert (found[2].rule, found[2].verdict) == ("net/", "block")
     assert (found[3].rule, found[3].verdict) == (None, "block")  # it links to a blocked host
@@ -204,6 +208,28 @@ def test_rules_and_trust(spark):
     assert (found[6].path, found[6].verdict) == ("", "allow")
 
 
+def test_distrust_reaches_the_far_end_of_a_chain(spark):
+    pages = [(k, f"http://h{k}.com/", f'<a href="http://h{k + 1}.com/">') for k in range(11)] + [(11, "http://h11.com/", '<a href="http://bad.net/">'), (12, "http://bad.net/", "")]
+    found = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.verdict for r in found} == {"block"} and all(r.distrust > 0 for r in found)
+
+
+def test_ranks_equal_solving_for_them(spark):
+    rng, n = np.random.default_rng(3), 12
+    links = rng.random((n, n)) < 0.2
+    np.fill_diagonal(links, False)
+    links[0, 1] = True
+    table = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in zip(*np.nonzero(links))], "source string, target string")
+    found = urls.personalised_rank(table, spark.createDataFrame([("h0",), ("h5",)], "host string"), Scratch(spark, "ranks")).collect()
+    start = np.isin(np.arange(n), (0, 5)) / 2
+    step = links / np.maximum(1, links.sum(1, keepdims=True))
+    want = np.linalg.solve(np.eye(n) - urls.DAMPING * step.T, (1 - urls.DAMPING) * start)
+    got = np.zeros(n)
+    for r in found:
+        got[int(r.host[1:])] = r["rank"]
+    assert np.abs(got - want).sum() < urls.TOLERANCE
+
+
 def test_archives_give_pages_back(spark, scratch):
     pages = [(1, "http://a/\r\nb", "<p>é</p>"), (2, None, None), (3, "u", ""), (4, "u", "<p>é</p>"), (5, "u", "z\r\n\r\n" * 1000)]
     index = archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/bundles").persist()
@@ -215,11 +241,58 @@ def test_archives_give_pages_back(spark, scratch):
 
 
 def test_mix_meets_targets(documents, nothing):
-    plan = mixing.mixing_plan(documents.where("doc_id is not null").distinct(), block=8)
-    assert plan.where("taken > 2 * size").count() == 0
-    for r in plan.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect():
-        assert abs(r.taken - r.target) <= 16 and r.target <= 2 * r.source_size
-    again = mixing.mixing_plan(documents.where("doc_id is not null").distinct().repartition(3), block=8)
-    assert sorted(map(str, plan.collect())) == sorted(map(str, again.collect()))
+    for block in (1, 8):
+        plan = mixing.mixing_plan(documents.where("doc_id is not null").distinct(), block=block)
+        assert plan.where("taken > 2 * size").count() == 0
+        for r in plan.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect():
+            assert abs(r.taken - r.target) <= 2 * block and r.target <= 2 * r.source_size
+        again = mixing.mixing_plan(documents.where("doc_id is not null").distinct().repartition(3), block=block)
+        assert sorted(map(str, plan.collect())) == sorted(map(str, again.collect()))
     assert mixing.mixing_plan(nothing).count() == 0
     assert mixing.mix(documents).columns == documents.columns
+
+
+def test_small_sources_are_mixed(spark):
+    texts = [(k, "a b c d e f", f"s{k % 3}") for k in range(3)]
+    assert mixing.mixing_plan(spark.createDataFrame(texts, "doc_id long, text string, source string")).agg(F.sum("taken")).first()[0] == 27
+    many = [(k, "w " * 14, f"tiny{k:04}") for k in range(600)] + [(9000 + k, "w " * 400, "big") for k in range(20)]
+    plan = mixing.mixing_plan(spark.createDataFrame(many, "doc_id long, text string, source string"))
+    by_source = plan.groupBy("source_size", "target", "doc_id").agg(F.sum("taken").alias("taken")).collect()
+    assert all(r.taken >= int(r.target) for r in by_source if r.source_size == 14)
+    assert abs(plan.agg(F.sum("taken")).first()[0] - 1.5 * (600 * 14 + 8000)) <= 2
+
+
+def test_quotas_equal_handing_out_block_by_block(spark):
+    rng = random.Random(12)
+    shares = {0: [100.0] + [1.0] * 900, 1: [0.0, 0.0], 2: [3.0, 3.0, 3.0]} | {g: [rng.choice([0.0, rng.random(), 5000 * rng.random()]) for _ in range(rng.randint(1, 60))] for g in range(3, 20)}
+    blocks = {g: 100 if g == 0 else rng.randint(0, 400) for g in shares}
+    rows = [(g, u, s, blocks[g]) for g, units in shares.items() for u, s in enumerate(units)]
+    found = {(r.g, r.u): r.quota for r in mixing.apportion(spark.createDataFrame(rows, "g int, u int, _share double, _blocks long"), ["g"], "u").collect()}
+    for g, units in shares.items():
+        want = [0] * len(units)
+        for _ in range(blocks[g] if sum(units) else 0):
+            best = max(range(len(units)), key=lambda u: (units[u] / (2 * want[u] + 1), -u))
+            want[best] += 1
+        assert [found[g, u] for u in range(len(units))] == want
+
+
+def test_texts_without_letters_have_no_language(spark, documents):
+    model = language.train(spark.createDataFrame([("ein Satz", "de"), ("a sentence", "en")], "text string, lang string"))
+    signs = spark.createDataFrame([("— … 123",), ("«»",), ("",), (None,), ("字",), ("1 é",)], "text string")
+    assert [r.lang_pred == "und" for r in language.with_language(signs.coalesce(1), model).collect()] == [True] * 4 + [False] * 2
+
+
+def test_long_labelled_texts_are_learned(spark):
+    rng = random.Random(7)
+    rows = [(k, sentence(rng, 6000 if k % 2 else 40) + (" vilest word" if k % 2 else ""), "en") for k in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = toxicity.train(documents, spark.createDataFrame([(k, k % 2) for k in range(80)], "doc_id long, toxic int"))
+    assert toxicity.with_toxicity(documents, model).where("predicted = doc_id % 2").count() >= 76
+
+
+def test_small_groups_lean_on_the_whole_table(spark):
+    rng = random.Random(10)
+    data = [(k, sentence(rng, rng.randint(50, 300)), "en", "s" if k < 300 else f"few{k % 9}") for k in range(340)]
+    data += [(1000 + k, " | ".join(sentence(rng, 60).split(" ")), "en", f"few{k % 9}") for k in range(9)]
+    kept = {r.doc_id for r in quality.quality_verdicts(spark.createDataFrame(data, "doc_id long, text string, lang string, source string")).where("kept").collect()}
+    assert kept == set(range(340))
