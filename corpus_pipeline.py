@@ -1,7 +1,9 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes the table that the stage before it kept.  All but the last
-return the columns of ``documents``.
+return the columns of ``documents``.  Documents leave where a stage says so:
+without letters, as near duplicates, with nothing of their own, or beyond
+their source's share of the mix.
 """
 
 from __future__ import annotations
@@ -14,15 +16,28 @@ from twofold.llm.scratch import Scratch
 
 
 def identify_language(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; those without any letters go."""
+    """Name the language of documents that have none; documents without any letter go.
+
+    The labelled documents teach the languages.  A missing ``doc_id`` is made
+    from the text, as a negative number, since later stages tell documents
+    apart by it.
+    """
     model = language.train(docs.select("text", "lang"))
-    return language.with_language(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    clashing = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    found = language.with_language(docs.where(language.has_letter(F.col("text"))).withColumnsRenamed(clashing), model)
+    made = F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))
+    changed = {
+        "doc_id": F.coalesce("doc_id", made),
+        "lang": F.coalesce("lang", F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))),
+    }
+    return found.select(*[changed.get(c, F.col(clashing.get(c, c))).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and of rows with the same id one."""
     groups = neardup.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = group_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(groups.where("doc_id = group_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def cut_repeats(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
