@@ -87,6 +87,18 @@ def test_leftover_members_of_a_bucket_are_compared(spark):
     assert [tuple(r) for r in neardup._across_groups(left).collect()] == [(0, 1)]
 
 
+def test_registers_agree_with_the_probability_jaccard():
+    rng = np.random.default_rng(2)
+    x, y = rng.integers(0, 6, (2, 80)).astype(float)
+    x[:20], y[20:40] = 0, 0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        want = sum(1 / np.nansum(np.maximum(x / x[k], y / y[k])) for k in range(80) if x[k] and y[k])
+    row = np.repeat([0, 1], 80)
+    gram, weight = np.tile(neardup.mix64(np.arange(80, dtype=np.uint64)), 2), np.concatenate([x, y])
+    a, b = neardup.signatures(row[weight > 0], gram[weight > 0], weight[weight > 0], 2, 20_000)
+    assert abs((a == b).mean() - want) < 0.015
+
+
 def test_fine_signatures_estimate_plain_similarity():
     words = [f"w{k}" for k in range(600)]
     texts = [" ".join(words), " ".join(words[:500] + [f"x{k}" for k in range(100)])]

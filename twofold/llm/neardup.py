@@ -1,12 +1,17 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document is a set of five-word shingles.  In ProbMinHash every shingle sends
-arrivals to the registers of the signature, as a Poisson process whose rate is
-the shingle's weight, and a register keeps its first arrival.  All shingles
-weigh the same here, however often a text repeats them, so two documents agree
-in a register with the plain Jaccard similarity that decides about them.  Once
-all registers are taken, a shingle whose next arrival is later than every one
-of them stops, which ends the work early.
+A document is a set of five-word shingles, each weighted by how often it
+occurs (on a logarithmic scale).  In ProbMinHash every shingle sends arrivals
+to the registers of the signature, as a Poisson process whose rate is the
+shingle's weight, and a register keeps its first arrival.  Two documents agree
+in a register with their probability Jaccard similarity.  Once all registers
+are taken, a shingle whose next arrival is later than every one of them stops,
+which ends the work early.
+
+Plain Jaccard similarity decides about a pair in the end, and a text that
+repeats passages of the other has a low probability Jaccard with it.  Most
+bands therefore come from a second signature, in which all shingles weigh the
+same and registers agree with the plain similarity.
 
 Documents that agree in all registers of a band are candidates.  Each bucket
 of a band links its members to one leader, the member that meets most others,
@@ -33,6 +38,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares a band with probability 0.9999.
 BANDS, BAND_ROWS = 24, 5
+#: Bands of the weighted signature, beside those.
+WEIGHTED_BANDS = 6
 #: Share of registers in which a pair must agree to be compared outside its leader's pairs; 4 standard deviations below 0.8.
 LEAST_AGREEMENT = 0.65
 #: The same for the finer signature, whose share of agreeing registers strays less from the similarity.
@@ -58,26 +65,30 @@ def _document_shingles(data: np.ndarray, starts: np.ndarray):
     return row[first], gram
 
 
-def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BAND_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """ProbMinHash signatures of a chunk's texts, and how many distinct shingles each has.
-
-    Two texts agree in a register with the Jaccard similarity of their shingle sets.
-    """
-    rows = len(starts) - 1
+def weighted_shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, hash, weight)`` of the distinct shingles of a chunk's texts."""
     row, gram = _document_shingles(data, starts)
     order = np.lexsort((gram, row))
     row, gram = row[order], gram[order]
     opens = np.ones(len(row), bool)
     opens[1:] = (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])
-    row, gram = row[opens], gram[opens]
+    at = np.flatnonzero(opens)
+    return row[at], gram[at], 1 + np.log(np.diff(np.append(at, len(row))))
+
+
+def signatures(row: np.ndarray, gram: np.ndarray, weight: np.ndarray, rows: int, registers: int = BANDS * BAND_ROWS) -> np.ndarray:
+    """ProbMinHash signatures of ``rows`` sets of weighted elements.
+
+    Two sets agree in a register with their probability Jaccard similarity,
+    which is the plain one if all weights are equal.
+    """
     first, owner = np.full(rows * registers, np.inf), np.zeros(rows * registers, np.uint64)
-    count = np.bincount(row, minlength=rows)
     clock, step = np.zeros(len(row)), 0
     while len(row):
         ahead = int(np.clip((1 << 15) // len(row), 1, 128))  # arrivals drawn at once
         draw = mix64(gram[:, None] + (np.arange(step + 1, step + 1 + ahead, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[None, :])
         step += ahead
-        wait = -np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53))
+        wait = -np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / weight[:, None]
         time = clock[:, None] + np.cumsum(wait, 1)
         place = row[:, None] * registers + (mix64(draw) % np.uint64(registers)).astype(np.int64)
         flat, when = place.ravel(), time.ravel()
@@ -86,14 +97,14 @@ def signatures(data: np.ndarray, starts: np.ndarray, registers: int = BANDS * BA
         owner[flat[won]] = np.repeat(gram, ahead)[won]
         clock = time[:, -1]
         active = clock < first.reshape(rows, registers).max(1)[row]
-        row, gram, clock = row[active], gram[active], clock[active]
-    return owner.reshape(rows, registers), count
+        row, gram, weight, clock = row[active], gram[active], weight[active], clock[active]
+    return owner.reshape(rows, registers)
 
 
-def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
-    """One 64-bit key for each band of each signature."""
-    parts = signature.reshape(len(signature), bands, -1)
-    key = np.broadcast_to(mix64(np.arange(1, bands + 1, dtype=np.uint64)), parts.shape[:2]).copy()
+def band_keys(signature: np.ndarray, first: int = 0) -> np.ndarray:
+    """One 64-bit key for each band of each signature; bands are numbered from ``first``."""
+    parts = signature.reshape(len(signature), -1, BAND_ROWS)
+    key = np.broadcast_to(mix64(np.arange(first + 1, first + parts.shape[1] + 1, dtype=np.uint64)), parts.shape[:2]).copy()
     for k in range(parts.shape[2]):
         key = mix64(key * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, k])
     return key
@@ -103,9 +114,12 @@ def _sign(batches):
     for batch in batches:
         digests, keys, registers, counts = [], [], [], []
         for _, _, data, starts in chunks(batch.column("text")):
-            signature, count = signatures(data, starts)
+            row, gram, weight = weighted_shingles(data, starts)
+            count = np.bincount(row, minlength=len(starts) - 1)
             counts.append(count)
-            bands, raw = band_keys(signature).view(np.int64), data.tobytes()
+            signature = signatures(row, gram, np.ones(len(row)), len(count))
+            weighted = signatures(row, gram, weight, len(count), WEIGHTED_BANDS * BAND_ROWS)
+            bands, raw = np.hstack([band_keys(signature), band_keys(weighted, BANDS)]).view(np.int64), data.tobytes()
             short = signature.astype("<u2")
             for k, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
                 digests.append(hashlib.blake2b(raw[a:b], digest_size=16).digest() if count[k] else None)
@@ -117,7 +131,10 @@ def _sign(batches):
 def _sign_finely(batches):
     """The lowest byte of each register is enough: equal registers stay equal, and others rarely meet."""
     for batch in batches:
-        fine = [row.tobytes() for _, _, data, starts in chunks(batch.column("text")) for row in signatures(data, starts, FINE_REGISTERS)[0].astype(np.uint8)]
+        fine = []
+        for _, _, data, starts in chunks(batch.column("text")):
+            row, gram, _ = weighted_shingles(data, starts)
+            fine.extend(r.tobytes() for r in signatures(row, gram, np.ones(len(row)), len(starts) - 1, FINE_REGISTERS).astype(np.uint8))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fine, pa.binary())], names=["member", "fine"])
 
 
@@ -170,8 +187,8 @@ def _likely_pairs(table: pa.Table) -> pa.Table:
     agree = np.zeros((len(x), len(y)), np.uint8)
     for k in range(registers.shape[1]):
         agree += registers[x, k][:, None] == registers[y, k][None, :]
-    # a pair is returned by the first band that it shares, and by no other
-    for k in range(table["place"][0].as_py()):
+    # a pair is returned by the first plain band that it shares, and by no other
+    for k in range(min(BANDS, table["place"][0].as_py())):
         rows = registers[:, k * BAND_ROWS : (k + 1) * BAND_ROWS]
         agree[(rows[x][:, None, :] == rows[y][None, :, :]).all(2)] = 0
     # sets of too different size cannot be similar enough
