@@ -4,7 +4,9 @@ import random
 
 import pytest
 from helpers import assert_same_rows, duck_rows
+from pyspark.sql import functions as F
 from twofold.operators import evaluation as ev
+from twofold.operators import model_store
 from twofold.operators.context import with_context
 from twofold.plans import evaluation
 
@@ -54,6 +56,17 @@ def test_likeliest_changes(spark, hot_rows):
     assert got == {"a b 1": "left", "a b 2": "entered", "c d 2": "entered", "e ": "left", "f g 1": "entered"}
 
 
+def test_a_lookup_opens_few_files(spark, scratch):
+    model = with_context(spark.range(4000).selectExpr("concat('a', id % 500, ' b ', id) ngram", "id / 4000 probability"))
+    folders = model_store.store_by_context(model, f"{scratch}/model")
+    requests = spark.createDataFrame([("a7 b", "a7", "b"), ("no such", "no", "such")], "request string, w1 string, w2 string")
+    files = len(spark.read.parquet(f"{scratch}/model").inputFiles())
+    opened = model_store.stored_contexts(spark, f"{scratch}/model", requests, folders).select(F.input_file_name()).distinct().count()
+    assert opened <= files / 5
+    found = [tuple(r)[:2] for r in model_store.continuations(spark, f"{scratch}/model", requests, folders).collect()]
+    assert sorted(found, key=str) == sorted([("a7 b", f"a7 b {k}") for k in range(7, 4000, 500)] + [("no such", None)], key=str)
+
+
 def test_places_are_limited_before_the_shuffle(spark):
     model = with_context(spark.range(100).selectExpr("concat('a b ', id) ngram", "rand() probability"))
     plan = ev.continuation_places(model)._jdf.queryExecution().executedPlan().toString()
@@ -65,6 +78,7 @@ def test_places_are_limited_before_the_shuffle(spark):
     (evaluation.evaluate_on_new_corpus, evaluation.NEW_CORPUS_EVALUATION_SQL),
     (evaluation.next_word_accuracy, evaluation.NEXT_WORD_ACCURACY_SQL),
     (evaluation.model_release_changes, evaluation.MODEL_CHANGES_SQL),
+    (evaluation.lookup_continuations, evaluation.CONTINUATIONS_SQL),
 ])
 def test_job_matches_sql(spark, data_dir, job, sql, folder):
     frame = job(spark, f"{data_dir}/{folder}")

@@ -35,6 +35,30 @@ def test_kneser_ney_contexts_sum_to_one(spark, triples):
         assert abs(sum(after(f"{context} {w}") for w in words) - 1) < 1e-12
 
 
+def test_pruned_contexts_still_sum_to_one(spark, triples):
+    words, pairs, trigrams = sm.kneser_ney_tables(triples.withColumn("count", F.col("r0") + F.col("r1")).drop("r0", "r1"))
+    one = {r.z: r.probability for r in words.collect()}
+    pair_rows = pairs.collect()
+    two, after = {(r.y, r.z): r.probability for r in pair_rows}, {r.y: r.backoff for r in pair_rows}
+    whole = {(r.x, r.y, r.z): r for r in trigrams.collect()}
+    pair = lambda y, z: two.get((y, z), after[y] * one[z])
+    kept = sm.prune(trigrams, 0.002).collect()
+    assert 0 < len(kept) < len(whole) and min(r.loss for r in kept) >= 0.002
+    left = {(r.x, r.y, r.z): r.probability for r in kept}
+    for (x, y), weight in {(r.x, r.y): r.backoff for r in kept}.items():
+        new = {z: left.get((x, y, z), weight * pair(y, z)) for z in one}
+        assert abs(sum(new.values()) - 1) < 1e-9
+    # the stated loss is what removing that trigram alone costs
+    total = sum(r["count"] for r in whole.values())
+    for r in kept[:20]:
+        old = {z: whole[r.x, r.y, z].probability if (r.x, r.y, z) in whole else whole[r.x, r.y, r.z].backoff * pair(r.y, z) for z in one}
+        stay = [z for z in one if (r.x, r.y, z) in whole and z != r.z]
+        weight = (1 - sum(old[z] for z in stay)) / (1 - sum(pair(r.y, z) for z in stay))
+        new = {z: old[z] if z in stay else weight * pair(r.y, z) for z in one}
+        cost = sum(p * np.log2(p / new[z]) for z, p in old.items() if p > 0)
+        assert abs(r.loss - r.context_count / total * cost) < 1e-9
+
+
 def test_only_three_whole_words_enter(spark):
     grams = ["a b c", "a b", "a b c d", " a b", "a  b c", "a b ", "a b\tc d", "a b c\n"]
     found = sm.word_triples(spark.createDataFrame([(g, 1, 0) for g in grams], "ngram string, r0 long, r1 long")).collect()
@@ -71,6 +95,7 @@ def test_weights_equal_a_numpy_fit(spark, triples):
 @pytest.mark.parametrize("job, sql", [
     (smoothing.kneser_ney_trigram_model, smoothing.KNESER_NEY_SQL),
     (smoothing.good_turing_model, smoothing.GOOD_TURING_SQL),
+    (smoothing.prune_trigram_model, smoothing.PRUNED_MODEL_SQL),
     (smoothing.score_running_text, smoothing.RUNNING_TEXT_SQL),
 ])
 def test_job_matches_sql(spark, data_dir, job, sql, folder):

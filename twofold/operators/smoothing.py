@@ -44,14 +44,11 @@ def absolute_discount(counts: DataFrame, count: str) -> float:
     return n1 / (n1 + 2 * n2) if n1 else 0.0
 
 
-def kneser_ney(triples: DataFrame) -> DataFrame:
-    """Interpolated Kneser-Ney model of trigrams ``x, y, z, count`` with counts above 0.
+def kneser_ney_tables(triples: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Words, pairs and trigrams of the Kneser-Ney model, each with ``probability``.
 
-    Pairs count the different words before them, and words the different pairs
-    they end.  Returns ``n, ngram, probability, backoff`` for words (``n`` 1),
-    pairs and trigrams.  ``backoff`` is the weight of the shorter model after the
-    n-gram's context; a word never seen there gets this weight times its
-    probability in the shorter model, so each context sums to 1.
+    Pairs and trigrams also have ``backoff``, ``shorter`` (their probability in
+    the shorter model) and ``context_count`` (the sum of counts in their context).
     """
     spark = triples.sparkSession
     folder = new_run_dir(spark, "kneser-ney")
@@ -59,7 +56,7 @@ def kneser_ney(triples: DataFrame) -> DataFrame:
     pairs = write_table(spark, triples.groupBy("y", "z").agg(F.count(F.lit(1)).alias("count")), f"{folder}/pairs")
     words = write_table(spark, pairs.groupBy("z").agg(F.count(F.lit(1)).alias("count")), f"{folder}/words")
     total = words.agg(F.sum("count")).first()[0] or 0
-    words = words.withColumn("_shorter", F.col("count") / F.lit(total))
+    words = words.withColumn("shorter", F.col("count") / F.lit(total))
 
     def discounted(grams: DataFrame, context: list[str], shorter: DataFrame, on: list[str]) -> DataFrame:
         """Add ``probability`` and ``backoff``; ``shorter`` has the probabilities without the first word."""
@@ -70,19 +67,63 @@ def kneser_ney(triples: DataFrame) -> DataFrame:
         joined = lookup_join(joined, shorter, on, "_weight", None)
         backoff = discount * F.col("_kinds") / F.col("_sum")
         return joined.select(
-            *grams.columns, ((F.col("count") - discount) / F.col("_sum") + backoff * F.col("_shorter")).alias("probability"), backoff.alias("backoff")
+            *grams.columns, ((F.col("count") - discount) / F.col("_sum") + backoff * F.col("shorter")).alias("probability"), backoff.alias("backoff"),
+            "shorter", F.col("_sum").alias("context_count"),
         )
 
-    weighed = words.select("z", "_shorter", F.col("count").alias("_weight"))
+    weighed = words.select("z", "shorter", F.col("count").alias("_weight"))
     two = write_table(spark, discounted(pairs, ["y"], weighed, ["z"]), f"{folder}/pair-model")
-    weighed = two.select("y", "z", F.col("probability").alias("_shorter"), F.col("count").alias("_weight"))
+    weighed = two.select("y", "z", F.col("probability").alias("shorter"), F.col("count").alias("_weight"))
     three = discounted(triples, ["x", "y"], weighed, ["y", "z"])
-    one = words.select(F.lit(1).alias("n"), F.col("z").alias("ngram"), F.col("_shorter").alias("probability"), F.lit(None).cast("double").alias("backoff"))
+    return words.withColumnRenamed("shorter", "probability"), two, three
+
+
+def kneser_ney(triples: DataFrame) -> DataFrame:
+    """Interpolated Kneser-Ney model of trigrams ``x, y, z, count`` with counts above 0.
+
+    Pairs count the different words before them, and words the different pairs
+    they end.  Returns ``n, ngram, probability, backoff`` for words (``n`` 1),
+    pairs and trigrams.  ``backoff`` is the weight of the shorter model after the
+    n-gram's context; a word never seen there gets this weight times its
+    probability in the shorter model, so each context sums to 1.
+    """
+    words, two, three = kneser_ney_tables(triples)
+    one = words.select(F.lit(1).alias("n"), F.col("z").alias("ngram"), "probability", F.lit(None).cast("double").alias("backoff"))
     return one.unionByName(
         two.select(F.lit(2).alias("n"), F.concat_ws(" ", "y", "z").alias("ngram"), "probability", "backoff")
     ).unionByName(three.select(F.lit(3).alias("n"), F.concat_ws(" ", "x", "y", "z").alias("ngram"), "probability", "backoff"))
 
 
+def prune(trigrams: DataFrame, least_loss: float) -> DataFrame:
+    """Drop trigrams of a Kneser-Ney model whose removal costs less than ``least_loss``.
+
+    A removed trigram falls back to the pair model, and its context's backoff
+    weight changes so that the context still sums to 1.  The loss is how many
+    bits of relative entropy that costs for each trigram of the corpus, with
+    only this trigram removed.  Returns the trigrams that stay, with ``loss``
+    and the new ``backoff`` of their context.
+    """
+    spark = trigrams.sparkSession
+    folder = new_run_dir(spark, "pruned")
+    trigrams = write_table(spark, trigrams, f"{folder}/trigrams")
+    total = trigrams.agg(F.sum("count")).first()[0] or 1
+    seen = trigrams.groupBy("x", "y").agg(F.sum("shorter").alias("_seen"), F.count(F.lit(1)).alias("_weight"))
+    joined = lookup_join(trigrams, seen, ["x", "y"], "_weight", None)
+    p, q, old = F.col("probability"), F.col("shorter"), F.col("backoff")
+    unseen = F.greatest(1 - F.col("_seen"), F.lit(0.0))
+    new = (p + old * unseen) / (q + unseen)
+    others = F.when(old * unseen > 0, old * unseen * F.log2(old / new)).otherwise(0.0)
+    loss = F.col("context_count") / F.lit(total) * (p * F.log2(p / (new * q)) + others)
+    judged = write_table(spark, joined.withColumn("loss", loss).withColumn("_unseen", unseen), f"{folder}/losses")
+    gone = F.col("loss") < least_loss
+    freed = judged.groupBy("x", "y").agg(
+        F.sum(F.when(gone, p)).alias("_p"), F.sum(F.when(gone, q)).alias("_q"), F.count_if(~gone).alias("_weight")
+    ).where("_weight > 0")
+    kept = lookup_join(judged.where(~gone), freed, ["x", "y"], "_weight", None)
+    after = F.when(F.col("_p").isNull(), old).otherwise((F.col("_p") + old * F.col("_unseen")) / (F.col("_q") + F.col("_unseen")))
+    return kept.withColumn("backoff", after).select(*trigrams.columns, "loss")
+
+
 def good_turing_classes(classes: DataFrame) -> DataFrame:
     """Simple Good-Turing estimate for each count value: ``r, n, adjusted, probability``.
 

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from twofold.operators import estimator as est
 from twofold.operators import evaluation as ev
 from twofold.operators.context import with_context
+from twofold.operators.model_store import continuations, store_by_context
 from twofold.plans.corpus_jobs import HEBREW_TRIGRAMS, stored_trigram_model
 from twofold.plans.estimate import corpus_statistics, statistics_of_counts
 from twofold.plans.records_jobs import MERGED_COUNTS_SQL, merge_counts, passing_records
 from twofold.plans.sql_parts import CONTEXT, STATISTICS, raw_records, script_test, with_ctes
 from twofold.session import new_run_dir, write_table
+from twofold.sources.corpus import read_table
 
 # DuckDB statements computing what the jobs below return.
 _TEST = f"""
@@ -51,6 +53,11 @@ best AS (SELECT *, coalesce(old_p = max(old_p) OVER (PARTITION BY w1, w2), FALSE
 SELECT ngram, w1, w2, old_p AS old_probability, new_p AS new_probability, CASE WHEN is_now THEN 'entered' ELSE 'left' END AS change
 FROM best WHERE was <> is_now"""
 
+CONTINUATIONS_SQL = with_ctes(raw_records(HEBREW_TRIGRAMS, "heb"), STATISTICS, CONTEXT) + """,
+asked AS (SELECT DISTINCT ngram AS request, string_split(ngram, ' ') AS w FROM ngram_records
+          WHERE starts_with(source_file, 'conv/heb/2gram/') AND len(string_split(ngram, ' ')) = 2 AND NOT list_contains(string_split(ngram, ' '), ''))
+SELECT request, ctx.ngram, ctx.probability FROM asked LEFT JOIN ctx ON ctx.w1 = w[1] AND ctx.w2 = w[2]"""
+
 
 def unseen_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The test corpus ``ngram, occurrences``, one row per n-gram."""
@@ -82,3 +89,17 @@ def model_release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     after = new.model().select("ngram", F.col("probability").alias("new_probability"))
     models = write_table(spark, with_context(after.join(before, "ngram", "left")), f"{run_dir}/models")
     return ev.likeliest_changes(models)
+
+
+def lookup_continuations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All continuations that the model knows for the two-word phrases of the converted bigrams.
+
+    The model is stored by context first; a phrase is looked up in its part alone.
+    """
+    path = new_run_dir(spark, "model-by-context") + "/model"
+    folders = store_by_context(stored_trigram_model(spark, tables_dir), path)
+    phrases = read_table(spark, tables_dir, "ngram_records").where(F.col("source_file").startswith("conv/heb/2gram/"))
+    phrases = phrases.where(F.col("ngram").rlike(r"\A[^ ]+ [^ ]+\z")).select(F.col("ngram").alias("request")).distinct()
+    words = F.split("request", " ")
+    requests = phrases.select("request", F.get(words, 0).alias("w1"), F.get(words, 1).alias("w2"))
+    return continuations(spark, path, requests, folders)

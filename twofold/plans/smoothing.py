@@ -18,6 +18,9 @@ from twofold.session import new_run_dir, write_table
 from twofold.sources.corpus import read_table
 from twofold.sources.documents import document_windows
 
+#: Bits per trigram of the corpus that a trigram must save to stay in the pruned model.
+LEAST_LOSS = 0.00001
+
 # DuckDB statements computing what the jobs below return.
 _COUNTS = with_ctes(raw_records(HEBREW_TRIGRAMS, "heb"), STATISTICS)
 KNESER_NEY_SQL = _COUNTS + """,
@@ -34,6 +37,14 @@ p3 AS (SELECT x, y, z, (k - d3) / sum(k) OVER (PARTITION BY x, y) + d3 * count(*
               d3 * count(*) OVER (PARTITION BY x, y) / sum(k) OVER (PARTITION BY x, y) AS b FROM t JOIN p2 USING (y, z) CROSS JOIN d)
 SELECT 1 AS n, z AS ngram, p::DOUBLE AS probability, NULL::DOUBLE AS backoff FROM p1
 UNION ALL SELECT 2, y || ' ' || z, p::DOUBLE, b::DOUBLE FROM p2 UNION ALL SELECT 3, x || ' ' || y || ' ' || z, p::DOUBLE, b::DOUBLE FROM p3"""
+PRUNED_MODEL_SQL = KNESER_NEY_SQL.rsplit("SELECT 1 AS n", 1)[0].rstrip() + """,
+s AS (SELECT x, y, z, t.k, p3.p::DOUBLE AS p, p3.b::DOUBLE AS b, p2.p::DOUBLE AS q FROM t JOIN p3 USING (x, y, z) JOIN p2 USING (y, z)),
+u AS (SELECT *, greatest(1 - sum(q) OVER (PARTITION BY x, y), 0) AS u, sum(k) OVER (PARTITION BY x, y) / sum(k) OVER () AS share FROM s),
+n AS (SELECT *, (p + b * u) / (q + u) AS nb FROM u),
+l AS (SELECT *, share * (p * log2(p / (nb * q)) + CASE WHEN b * u > 0 THEN b * u * log2(b / nb) ELSE 0 END) AS loss FROM n),
+a AS (SELECT *, sum(p) FILTER (loss < 0.00001) OVER (PARTITION BY x, y) AS gp, sum(q) FILTER (loss < 0.00001) OVER (PARTITION BY x, y) AS gq FROM l)
+SELECT x || ' ' || y || ' ' || z AS ngram, loss, p AS probability, CASE WHEN gp IS NULL THEN b ELSE (gp + b * u) / (gq + u) END AS backoff
+FROM a WHERE NOT loss < 0.00001"""
 GOOD_TURING_SQL = _COUNTS + """,
 g AS (SELECT ngram, r0 + r1 AS r FROM c WHERE r0 + r1 >= 1),
 k AS (SELECT r, count(*)::DOUBLE AS n FROM g GROUP BY r),
@@ -78,6 +89,13 @@ def kneser_ney_trigram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.kneser_ney(triples.select("x", "y", "z", (F.col("r0") + F.col("r1")).alias("count")))
 
 
+def prune_trigram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trigrams of the Kneser-Ney model that are worth their space."""
+    triples = corpus_triples(spark, tables_dir)
+    trigrams = sm.kneser_ney_tables(triples.select("x", "y", "z", (F.col("r0") + F.col("r1")).alias("count")))[2]
+    return sm.prune(trigrams, LEAST_LOSS).select(F.concat_ws(" ", "x", "y", "z").alias("ngram"), "loss", "probability", "backoff")
+
+
 def good_turing_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simple Good-Turing probability of every stored n-gram.
 
