@@ -4,9 +4,8 @@ import sys
 
 __version__ = "0.1.0"
 
-# Functions of this package that run in Python workers (the number
-# formatting UDF, the SequenceFile writer) are shipped with the tasks, so
-# executors do not need the package installed.
+# Functions of this package that run in Python workers are shipped with the
+# tasks, so executors do not need the package installed.
 try:
     from pyspark import cloudpickle
 
