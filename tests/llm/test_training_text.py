@@ -44,7 +44,19 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeats_equal_brute_force(documents, rows, nothing):
+@pytest.fixture(params=["one shard", "many shards and batches"])
+def spreading(spark, monkeypatch, request):
+    """The same work in one shard, and dealt over many shards by batches of three documents."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    if request.param != "one shard":
+        monkeypatch.setattr(repeats, "SHARD_BYTES", 2000)
+        spark.conf.set(name, "3")
+    yield
+    spark.conf.set(name, usual)
+
+
+def test_repeats_equal_brute_force(documents, rows, nothing, spreading):
     first = {}
     for k, t, *_ in rows:
         raw = (t or "").encode()

@@ -16,7 +16,8 @@ equal anchors, so each shard of anchors is indexed on its own.  The steps are:
 4. join the removed runs to their documents.
 
 A batch of documents sends one copy of each slice, whatever number of its
-documents share it, so a line found everywhere does not fill one shard.
+documents share it.  What is decided within the batch goes to buckets of
+documents instead, so a line found everywhere does not fill one shard.
 """
 
 from __future__ import annotations
@@ -75,8 +76,29 @@ def slices(data: np.ndarray, starts: np.ndarray, length: int = LENGTH, gram: int
     return np.searchsorted(starts, begin, "right") - 1, value[own[first]], begin, end
 
 
+def _groups(key: np.ndarray):
+    """Each value of ``key`` with the places that hold it."""
+    order = np.argsort(key, kind="stable")
+    present, first = np.unique(key[order], return_index=True)
+    return zip(present.tolist(), np.split(order, first[1:]))
+
+
+def _bucket(doc: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which a document's findings are gathered."""
+    return (mix64(doc) % np.uint64(buckets)).astype(np.int64)
+
+
+_ANCHORS = "home int, docs binary, anchors binary, common binary"
+
+
 def _shared_anchors(shards: int):
-    """Step 1a: per batch and shard, the anchors of its documents."""
+    """Step 1a: per batch, the anchors of its documents, by home.
+
+    Homes below ``shards`` are the shards.  They get the anchors that one
+    document of the batch has, and one copy of each that several have.  Those
+    several documents need no search: their anchors go to the homes after
+    the shards, which are buckets of documents.
+    """
 
     def collect(batches):
         for batch in batches:
@@ -96,47 +118,55 @@ def _shared_anchors(shards: int):
             opens[1:] = value[1:] != value[:-1]
             count = np.diff(np.append(np.flatnonzero(opens), len(doc)))
             several = np.repeat(count > 1, count)
-            shard = (value >> np.uint64(32)) % np.uint64(shards)
-            short = value.astype(np.uint32)
-            order = np.argsort(shard, kind="stable")
-            present, bounds = np.unique(shard[order], return_index=True)
+            shard = ((value >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+            short, doc = value.astype(np.uint32), doc.astype("<i8")
             out = []
-            for k, own in zip(present.tolist(), np.split(order, bounds[1:])):
-                one, many = own[~several[own]], own[several[own]]
-                out.append((k, doc[one].astype("<i8").tobytes(), short[one].tobytes(), short[many[opens[many]]].tobytes(), doc[many].astype("<i8").tobytes(), short[many].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*out) if out else [[]] * 6, [pa.int32(), *[pa.binary()] * 5])], names=["shard", "docs", "anchors", "common", "common_docs", "common_anchors"])
+            for k, own in _groups(shard):
+                one, common = own[~several[own]], own[several[own] & opens[own]]
+                out.append((k, doc[one].tobytes(), short[one].tobytes(), short[common].tobytes()))
+            decided = np.flatnonzero(several)
+            for k, own in _groups(_bucket(doc[decided], shards)):
+                out.append((shards + k, doc[decided[own]].tobytes(), short[decided[own]].tobytes(), b""))
+            yield _packed(out, _ANCHORS)
 
     return collect
 
 
+def _packed(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows of an integer and packed arrays."""
+    names = [c.split(" ")[0] for c in schema.split(", ")]
+    kinds = [pa.int32(), *[pa.binary()] * (len(names) - 1)]
+    return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [[]] * len(names), kinds)], names=names)
+
+
 def _joined(column, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
-    """Step 1b: which anchors of a shard occur in two documents, for each of those documents."""
+def _repeated_anchors(shards: int):
+    """Step 1b: which anchors of a shard occur in two documents, with those documents, by bucket."""
+
+    def find(table: pa.Table) -> pa.Table:
+        docs, anchors = _joined(table["docs"], "<i8"), _joined(table["anchors"], np.uint32)
+        if table["home"][0].as_py() < shards:
+            common = np.unique(_joined(table["common"], np.uint32))
+            value, which, count = np.unique(anchors, return_inverse=True, return_counts=True)
+            found = ((count > 1) | np.isin(value, common))[which]
+            docs, anchors = docs[found], anchors[found]
+        rows = [(k, docs[own].tobytes(), anchors[own].tobytes()) for k, own in _groups(_bucket(docs, shards))]
+        return pa.Table.from_batches([_packed(rows, "bucket int, docs binary, anchors binary")])
+
+    return find
+
+
+def _document_anchors(table: pa.Table) -> pa.Table:
+    """Step 1c: a bucket's documents, each with all of its repeated anchors."""
     docs, anchors = _joined(table["docs"], "<i8"), _joined(table["anchors"], np.uint32)
-    common = np.unique(_joined(table["common"], np.uint32))
-    value, which, count = np.unique(anchors, return_inverse=True, return_counts=True)
-    found = ((count > 1) | np.isin(value, common))[which]
-    doc = np.concatenate([docs[found], _joined(table["common_docs"], "<i8")])
-    anchor = np.concatenate([anchors[found], _joined(table["common_anchors"], np.uint32)])
-    return _by_document(doc, [anchor], ["anchors"])
-
-
-def _by_document(doc: np.ndarray, values: list[np.ndarray], names: list[str]) -> pa.Table:
-    order = np.argsort(doc, kind="stable")
-    doc = doc[order]
-    opens = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
-    bounds = np.append(opens, len(doc))
-    columns = [pa.array(doc[opens], pa.int64())]
-    for value in values:
-        raw, width = value[order].tobytes(), value.itemsize
-        columns.append(pa.array([raw[a:b] for a, b in zip((bounds[:-1] * width).tolist(), (bounds[1:] * width).tolist())], pa.binary()))
-    return pa.table(columns, names=["doc_id", *names])
-
-
-def _distinct(doc: list, begin: list, text: list):
+    rows = [(doc, anchors[own].tobytes()) for doc, own in _groups(docs)]
+    return pa.table([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["doc_id", "_anchors"])
+
+
+def _distinct(doc: list, text: list):
     """Keep one document's copies of each distinct slice, that of the smallest id.
 
     The other documents repeat the slice as a whole.  Returns the kept
@@ -152,21 +182,20 @@ def _distinct(doc: list, begin: list, text: list):
     return kept, repeated
 
 
-_SLICES = "shard int, docs binary, begins binary, sizes binary, text binary, gone_docs binary, gone_begins binary, gone_sizes binary"
-
-
-def _packed(rows: list[tuple]) -> pa.RecordBatch:
-    columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 7])]
-    return pa.RecordBatch.from_arrays(columns, names=[c.split(" ")[0] for c in _SLICES.split(", ")])
+_SLICES = "home int, docs binary, begins binary, sizes binary, text binary"
 
 
 def _cut_slices(shards: int):
-    """Step 2: slices around shared anchors, packed by shard."""
+    """Step 2: slices around shared anchors, packed by home.
+
+    A slice that a smaller id of the batch has as well is a repeat already: it
+    goes without its text to the bucket of its document, not to a shard.
+    """
 
     def cut(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            flags = [np.unique(np.frombuffer(b"".join(f), np.uint32)) if f else None for f in batch.column("_anchors").to_pylist()]
+            flags = [np.unique(np.frombuffer(f, np.uint32)) if f else None for f in batch.column("_anchors").to_pylist()]
             doc, begin, text, home = [], [], [], []
             for first, end, data, starts in chunks(batch.column("text")):
                 if all(flags[r] is None for r in range(first, end)):
@@ -188,18 +217,19 @@ def _cut_slices(shards: int):
             if not doc:
                 continue
             home = np.concatenate(home).astype(np.int64)
-            kept, gone = (np.array(x, np.int64) for x in _distinct(doc, begin, text))
             docs, begins, sizes = np.array(doc, "<i8"), np.array(begin, "<i8"), np.array([len(t) for t in text], "<i4")
+            gone = np.array(_distinct(doc, text)[1], np.int64)
+            home[gone] = shards + _bucket(docs[gone], shards)
             out, packed = [], 0
-            for k in np.unique(home).tolist():
-                one, other = kept[home[kept] == k], gone[home[gone] == k]
-                out.append((k, docs[one].tobytes(), begins[one].tobytes(), sizes[one].tobytes(), b"".join([text[i] for i in one.tolist()]), docs[other].tobytes(), begins[other].tobytes(), sizes[other].tobytes()))
-                packed += len(out[-1][4])
+            for k, own in _groups(home):
+                held = b"".join([text[i] for i in own.tolist()]) if k < shards else b""
+                out.append((k, docs[own].tobytes(), begins[own].tobytes(), sizes[own].tobytes(), held))
+                packed += len(held)
                 if packed > PACK_BYTES:
-                    yield _packed(out)
+                    yield _packed(out, _SLICES)
                     out, packed = [], 0
             if out:
-                yield _packed(out)
+                yield _packed(out, _SLICES)
             del text, out
 
     return cut
@@ -236,16 +266,28 @@ def _suffix_array(data: np.ndarray, begin: np.ndarray, length: int) -> tuple[np.
     return strings, np.argsort(strings, kind="stable")
 
 
-def _scan_shard(table: pa.Table) -> pa.Table:
+def _runs_table(doc: list[np.ndarray], begin: list[np.ndarray], size: list[np.ndarray]) -> pa.Table:
+    return pa.table([pa.array(np.concatenate(c).astype(np.int64)) for c in (doc, begin, size)], names=["doc_id", "begin", "size"])
+
+
+def _repeated_runs(shards: int):
     """Step 3: the runs of each document that an earlier document has."""
-    docs, begins, sizes = _joined(table["docs"], "<i8"), _joined(table["begins"], "<i8"), _joined(table["sizes"], "<i4").astype(np.int64)
-    raw = b"".join(table["text"].to_pylist())
+
+    def find(table: pa.Table) -> pa.Table:
+        docs, begins, sizes = _joined(table["docs"], "<i8"), _joined(table["begins"], "<i8"), _joined(table["sizes"], "<i4").astype(np.int64)
+        if table["home"][0].as_py() >= shards:
+            return _runs_table([docs], [begins], [sizes])
+        return _scan_shard(docs, begins, sizes, b"".join(table["text"].to_pylist()))
+
+    return find
+
+
+def _scan_shard(docs: np.ndarray, begins: np.ndarray, sizes: np.ndarray, raw: bytes) -> pa.Table:
+    """Look up the slices of a shard, whose texts follow each other in ``raw``, in the order of their documents."""
     at = np.cumsum(sizes) - sizes
     text = [raw[a:b] for a, b in zip(at.tolist(), (at + sizes).tolist())]
-    kept, gone = (np.array(x, np.int64) for x in _distinct(docs.tolist(), begins.tolist(), text))
-    out_doc = [docs[gone], _joined(table["gone_docs"], "<i8")]
-    out_begin = [begins[gone], _joined(table["gone_begins"], "<i8")]
-    out_size = [sizes[gone], _joined(table["gone_sizes"], "<i4").astype(np.int64)]
+    kept, gone = (np.array(x, np.int64) for x in _distinct(docs.tolist(), text))
+    out_doc, out_begin, out_size = [docs[gone]], [begins[gone]], [sizes[gone]]
     kept = kept[np.argsort(docs[kept], kind="stable")]
     data, index = np.frombuffer(raw, np.uint8), SuffixLevels()
     batch = np.cumsum(sizes[kept]) // BATCH_BYTES
@@ -275,7 +317,7 @@ def _scan_shard(table: pa.Table) -> pa.Table:
             out_begin.append(place[first])
             out_size.append(place[last] + LENGTH - place[first])
     # documents with a null id never come here, and a run may be found from several anchors
-    return pa.table([pa.array(np.concatenate(c).astype(np.int64)) for c in (out_doc, out_begin, out_size)], names=["doc_id", "begin", "size"])
+    return _runs_table(out_doc, out_begin, out_size)
 
 
 def _union(begins: list[int], sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -322,12 +364,12 @@ def _removed(documents: DataFrame, values, added: dict[str, tuple[str, pa.DataTy
     keyed = documents.where(F.col("doc_id").isNotNull())
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-int(total) // SHARD_BYTES))
-    found = keyed.select("doc_id", "text").mapInArrow(_shared_anchors(shards), "shard int, docs binary, anchors binary, common binary, common_docs binary, common_anchors binary")
-    shared = found.groupBy("shard").applyInArrow(_repeated_anchors, "doc_id long, anchors binary")
-    flags = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("_anchors"))
+    found = keyed.select("doc_id", "text").mapInArrow(_shared_anchors(shards), _ANCHORS)
+    shared = found.groupBy("home").applyInArrow(_repeated_anchors(shards), "bucket int, docs binary, anchors binary")
+    flags = shared.groupBy("bucket").applyInArrow(_document_anchors, "doc_id long, _anchors binary")
     # both joins take the same columns of the documents, so that one shuffle of the texts serves both
     packed = keyed.join(flags.hint("merge"), "doc_id").mapInArrow(_cut_slices(shards), _SLICES)
-    gone = packed.groupBy("shard").applyInArrow(_scan_shard, "doc_id long, begin long, size long")
+    gone = packed.groupBy("home").applyInArrow(_repeated_runs(shards), "doc_id long, begin long, size long")
     spans = gone.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "size")).alias("_runs"))
     spans = spans.select("doc_id", F.col("_runs.begin").alias("_begins"), F.col("_runs.size").alias("_sizes"))
     schema = documents.select("*", *[F.lit(None).cast(kind).alias(name) for name, (kind, _) in added.items()]).schema
