@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from twofold.functions.scripts import passes_script
 from twofold.operators import estimator as est
 from twofold.operators.context import with_context
+from twofold.operators.file_sketches import add_new_files, merge_summaries
 from twofold.plans.estimate import corpus_records
 from twofold.session import new_run_dir, write_table
 from twofold.sources.corpus import (
@@ -183,6 +184,16 @@ def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), F.col("value").cast("long"))
 
 
+def corpus_sketches(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Size and skew of each corpus from the stored summaries of its files.
+
+    Name a ``store`` to keep the summaries: the next run then reads only the
+    files that came since.  Without one, a fresh store is made.
+    """
+    run_dir = new_run_dir(spark, "corpus-sketches")
+    return merge_summaries(add_new_files(spark, read_raw_lines(spark, tables_dir), store or f"{run_dir}/store", run_dir))
+
+
 def sequencefile_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the raw corpus as a SequenceFile folder and scan it back."""
     from twofold.sources.sequencefile import read_sequencefile, write_sequencefile

@@ -72,6 +72,12 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to the folder."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def delete_table(spark: SparkSession, path: str) -> None:
     """Delete the folder of a table that the running job wrote itself."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
