@@ -1,9 +1,11 @@
-"""Use of phrases over time and collocations, on made-up counts and against SQL."""
+"""Use of phrases over time, collocations and corrections, on made-up n-grams and against SQL."""
 import math
+import random
 
 import pytest
 from helpers import assert_same_rows, duck_rows
 from twofold.operators import phrases
+from twofold.operators.corrections import nearest_known
 from twofold.plans import phrases as jobs
 
 
@@ -28,8 +30,31 @@ def test_collocations_of_a_small_corpus(spark, scratch):
     assert phrases.collocations(spark, counts.where("false"), 10.83, f"{scratch}/none").count() == 0
 
 
+def one_apart(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return any(long[:i] + long[i + 1 :] == short for i in range(len(long))) if len(long) == len(short) + 1 else False
+
+
+def test_corrections_equal_comparing_all(spark):
+    rng = random.Random(4)
+    made = lambda: "".join(rng.choice("ab \U0001f600\u05d0") for _ in range(rng.randint(0, 6)))
+    long = "x" * 3000
+    model = {made(): rng.choice([0.1, 0.2, 0.3, None]) for _ in range(300)} | {long + "y": 0.5, long + "zz": 0.9}
+    texts = sorted({made() for _ in range(600)} - model.keys()) + [long]
+    want = set()
+    for text in texts:
+        near = {g: p for g, p in model.items() if one_apart(text, g)}
+        best = max((p for p in near.values() if p is not None), default=None)
+        want |= {(text, g, p) for g, p in near.items() if p == best}
+    found = nearest_known(spark.createDataFrame([(t,) for t in texts], "ngram string"), spark.createDataFrame(list(model.items()), "ngram string, probability double"))
+    rows = [tuple(r) for r in found.collect()]
+    assert set(rows) == want and len(rows) == len(want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job, sql", [(jobs.phrase_usage_over_time, jobs.PHRASE_USAGE_SQL), (jobs.find_collocations, jobs.COLLOCATIONS_SQL)])
+@pytest.mark.parametrize("job, sql", [(jobs.phrase_usage_over_time, jobs.PHRASE_USAGE_SQL), (jobs.find_collocations, jobs.COLLOCATIONS_SQL), (jobs.suggest_corrections, jobs.CORRECTIONS_SQL)])
 def test_job_matches_sql(spark, data_dir, job, sql, folder):
     frame = job(spark, f"{data_dir}/{folder}")
     rows = [tuple(r) for r in frame.collect()]
