@@ -219,6 +219,27 @@ def test_search_equals_brute_force(spark):
     assert topk.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("largest", [9, 3000, 40_000_000])
+def test_search_over_many_blocks_equals_brute_force(spark, largest):
+    rng = np.random.default_rng(11)
+    vectors = {k: rng.integers(-largest, largest, 20).tolist() for k in range(900)}
+    vectors |= {k: vectors[3] for k in range(0, 900, 3)}  # a third of all rows are equal
+    vectors[5] = vectors[5][:7]
+    rows = [*vectors.items(), (40, vectors[40]), (7, vectors[7]), (7, vectors[7])]
+    found = topk.nearest(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 20 == 0, 7, block_bytes=4000).collect()
+    assert len(found) == 45 * 7
+    for q in range(0, 900, 20):
+        score = sorted((-sum(a * b for a, b in zip(vectors[q], v)), k) for k, v in rows if k != q)[:7]
+        assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == score
+
+
+def test_embedding_search_rounds_down_and_skips_what_is_not_finite(spark, scratch):
+    rows = [(0, [0.5, -0.01]), (1, [1.0, 0.0]), (2, [0.999, -1.0]), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]), (5, None), (6, [None, 1.0])]
+    spark.createDataFrame(rows, "vec_id int, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = topk.similar_embeddings(spark, scratch).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 2, 32 * 63 + 64), (0, 2, 1, 32 * 64)]
+
+
 def test_rules_and_trust(spark):
     pages = [(1, "http://A.Example.net/en/x?y", None), (2, "https://b.net/", '<a href="http://c.org/">'), (3, "http://c.org/z", '<a href="https://b.net/q">'), (4, None, None), (5, "no address", ""), (6, "http://x.com", ""), (6, "http://x.com", "")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
