@@ -1,10 +1,14 @@
 """Smoothed models: sums, a published example, plain numpy and the jobs' SQL.  Words are made up for the tests."""
+import glob
+import os
 import random
+import shutil
 
 import numpy as np
 import pytest
 from helpers import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
+from twofold.operators import backoff
 from twofold.operators import smoothing as sm
 from twofold.plans import smoothing
 
@@ -108,3 +112,25 @@ def test_weights_of_a_stored_corpus(spark, data_dir):
     assert [r.half for r in rows] == [0, 1]
     for r in rows:
         assert abs(sum(tuple(r)[1:5]) - 1) < 1e-9 and min(tuple(r)[1:5]) >= 0 and r.cross_entropy > 0
+
+
+def test_running_text_over_many_batches_stays_small(spark, scratch, monkeypatch):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("aeioklmnrst", k=rng.randint(2, 9))) for _ in range(900)]  # made-up words
+    texts = [" ".join(rng.choices(words, [1 / k for k in range(1, 901)], k=rng.randint(1, 600))) for _ in range(300)]
+    rows = [*enumerate([*texts, None, "", "one", "two words"])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setattr(backoff, "BATCH_TOKENS", 5000)
+    monkeypatch.setattr(backoff, "BUCKET_TOKENS", 7000)
+    spark.conf.set("twofold.output.dir", f"{scratch}/out")
+    try:
+        frame = smoothing.score_running_text(spark, scratch)
+        got = [tuple(r) for r in frame.collect()]
+    finally:
+        spark.conf.unset("twofold.output.dir")
+    spark.read.parquet(f"{scratch}/documents.parquet").coalesce(1).write.parquet(f"{scratch}/one")
+    os.makedirs(f"{scratch}/duck")
+    shutil.copy(glob.glob(f"{scratch}/one/part-*.parquet")[0], f"{scratch}/duck/documents.parquet")
+    assert_same_rows(got, duck_rows(f"{scratch}/duck", smoothing.RUNNING_TEXT_SQL, frame.columns), rel=1e-9)
+    stored = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/out/**/*.parquet", recursive=True))
+    assert stored < 2 * sum(map(len, texts))

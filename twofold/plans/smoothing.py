@@ -16,7 +16,7 @@ from twofold.plans.estimate import corpus_statistics
 from twofold.plans.sql_parts import STATISTICS, raw_records, with_ctes
 from twofold.session import new_run_dir, write_table
 from twofold.sources.corpus import read_table
-from twofold.sources.documents import document_windows
+from twofold.sources.documents import document_words
 
 #: Bits per trigram of the corpus that a trigram must save to stay in the pruned model.
 LEAST_LOSS = 0.00001
@@ -131,6 +131,6 @@ def fit_interpolation_weights(spark: SparkSession, tables_dir: str) -> DataFrame
 def score_running_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable each document is to a model of the documents of the other half."""
     documents = read_table(spark, tables_dir, "documents")
-    scored = score_documents(document_windows(documents))
+    scored = score_documents(document_words(documents))
     zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return documents.select("doc_id").join(scored, "doc_id", "left").select("doc_id", zero("tokens"), zero("unknown_tokens"), "bits_per_token")

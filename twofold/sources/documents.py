@@ -63,19 +63,8 @@ def document_records(documents: DataFrame, n: int = 3, id_column: str = "doc_id"
     return document_records_by_order(documents, (n,), id_column, text_column).drop("n")
 
 
-def document_windows(documents: DataFrame, order: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every window of 1 to ``order`` tokens: ``doc_id, half, position, n, ngram``.
-
-    ``position`` is the place of the window's last token in its document, from
-    1 on, and ``half`` the parity of the document id.
-    """
-    toks = spread(documents.select(id_column, text_column)).select(
-        F.col(id_column).alias("doc_id"), F.pmod(id_column, F.lit(2)).cast("int").alias("half"), tokens(F.col(text_column)).alias("w")
-    )
-    none = F.lit(None).cast("string")
-    before = [F.slice(F.concat(F.array_repeat(none, k), F.col("w")), F.lit(1), F.size("w")) for k in range(order)]
-    placed = toks.select("doc_id", "half", F.posexplode(F.arrays_zip(*before)).alias("position", "z"))
-    words = [F.col("z")[str(k)] for k in range(order)]
-    grams = [F.when(words[n - 1].isNotNull(), F.struct(F.lit(n).alias("n"), F.concat_ws(" ", *reversed(words[:n])).alias("ngram"))) for n in range(1, order + 1)]
-    rows = placed.select("doc_id", "half", (F.col("position") + 1).alias("position"), F.explode(F.array(*grams)).alias("g"))
-    return rows.where(F.col("g").isNotNull()).select("doc_id", "half", "position", "g.n", "g.ngram")
+def document_words(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id, half, words``: the hashes of each document's tokens in order; ``half`` is the parity of the id."""
+    toks = spread(documents.select(id_column, text_column))
+    words = F.transform(tokens(F.col(text_column)), lambda token: F.xxhash64(token))
+    return toks.select(F.col(id_column).alias("doc_id"), F.pmod(id_column, F.lit(2)).cast("int").alias("half"), words.alias("words"))
