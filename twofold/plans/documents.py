@@ -1,8 +1,8 @@
 """N-gram models estimated from prose documents.
 
-The documents are turned into n-gram records (see
-:mod:`twofold.sources.documents`), with no script filter, and estimated
-like any corpus: half by the parity of the document id, then the class
+The documents' n-grams are counted (see :mod:`twofold.sources.documents`),
+with no script filter, and estimated like any corpus: half by the parity of
+the document id, then the class
 statistics and the probability formula.  The counts and class tables are
 written; the model is returned unsorted, since these jobs answer queries
 rather than export a result file (``plans.estimate.write_result`` sorts
@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twofold.operators import estimator as est
-from twofold.plans.estimate import estimate_records
-from twofold.session import new_run_dir
+from twofold.plans.estimate import Statistics, statistics_of_counts
+from twofold.session import new_run_dir, write_table
 from twofold.sources.corpus import read_table
-from twofold.sources.documents import document_records, document_records_by_order
+from twofold.sources.documents import document_counts
 
 # The intended trigram model over ``documents``, for DuckDB.
 DOCUMENT_TRIGRAM_MODEL_SQL = """
@@ -76,11 +76,21 @@ FROM c JOIN h0 ON h0.n = c.n AND h0.r = c.r0 JOIN h1 ON h1.n = c.n AND h1.r = c.
 """
 
 
+def count_documents(spark: SparkSession, tables_dir: str, orders: tuple[int, ...], keys: tuple[str, ...], run_dir: str) -> Statistics:
+    """Counts and classes of the documents' n-grams.
+
+    The counts are stored in order, as neighbours that begin alike take little
+    space; the model made from them keeps the order.
+    """
+    counts = document_counts(read_table(spark, tables_dir, "documents"), orders).select(*keys, "ngram", "r0", "r1")
+    counts = write_table(spark, counts.sortWithinPartitions(*keys, "ngram"), f"{run_dir}/counts", compression="zstd")
+    return statistics_of_counts(spark, counts, keys, run_dir)
+
+
 def documents_model(spark: SparkSession, tables_dir: str, n: int = 3, mode: str = est.INTENDED) -> DataFrame:
     """``ngram, probability`` of the order-``n`` model of the documents."""
-    records = document_records(read_table(spark, tables_dir, "documents"), n)
     run_dir = new_run_dir(spark, f"documents-{n}gram-{mode}")
-    return estimate_records(spark, records, (), mode, run_dir, write_sorted_result=False)
+    return count_documents(spark, tables_dir, (n,), (), run_dir).model(mode).select("ngram", "probability")
 
 
 def documents_trigram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +108,5 @@ def documents_other_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both orders run as one plan, keyed by ``n``, so they never mix.
     """
-    records = document_records_by_order(read_table(spark, tables_dir, "documents"), (2, 4))
-    run_dir = new_run_dir(spark, "documents-other-orders")
-    return estimate_records(spark, records, ("n",), est.INTENDED, run_dir, write_sorted_result=False)
+    stats = count_documents(spark, tables_dir, (2, 4), ("n",), new_run_dir(spark, "documents-other-orders"))
+    return stats.model().select("n", "ngram", "probability")

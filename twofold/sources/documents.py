@@ -1,10 +1,10 @@
-"""N-gram records from prose documents.
+"""N-grams from prose documents.
 
 Tokens of a document are its text lower-cased by Unicode rules, then every
 maximal run of Unicode letters and digits (categories L and N), in order.
 Each window of ``n`` consecutive tokens is one occurrence, count 1, of the
-n-gram made by joining them with single spaces.  The record key is the
-document id, so a document's windows all land in the same half.
+n-gram made by joining them with single spaces.  The parity of the document
+id decides the half, so a document's windows all land in the same one.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twofold.operators.fragments import count_windows
 from twofold.session import spread
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+#: Characters of text whose n-grams of one order a task counts.
+TASK_CHARACTERS = 4_000_000
 
 
 def tokens(text):
@@ -22,45 +25,21 @@ def tokens(text):
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def document_records_by_order(
-    documents: DataFrame, orders=(3,), id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Records ``n, record_id, ngram, occurrences`` of every window, per order.
+def document_counts(documents: DataFrame, orders=(3,), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Counts ``n, ngram, r0, r1`` of every window, per order: r0 in documents with an even id, r1 with an odd one.
 
-    Each document is tokenized once, whatever the number of orders.  The
-    windows come from zipping shifted slices of the token array, so each
-    exploded row holds the next few tokens and the n-grams are plain column
-    expressions.  Slices are as long as the windows of the smallest order;
-    a longer order's window exists where its last token does.  Documents
-    with fewer than ``n`` tokens give no records of order ``n``.
+    Each document is tokenized once, whatever the number of orders.  Documents
+    with fewer than ``n`` tokens give no n-grams of order ``n``.
     """
     orders = sorted(set(orders))
     if not orders or orders[0] < 1:
         raise ValueError("orders must be at least 1")
-    low, high = orders[0], orders[-1]
-    toks = spread(documents.select(id_column, text_column)).select(
-        F.col(id_column).alias("record_id"), tokens(F.col(text_column)).alias("w")
-    ).where(F.size("w") >= low)
-    windows = F.size("w") - F.lit(low - 1)
-    shifted = [F.slice("w", F.lit(i + 1), windows) for i in range(high)]
-    rows = toks.select("record_id", F.explode(F.arrays_zip(*shifted)).alias("z"))
-    words = [F.col("z")[str(i)] for i in range(high)]
-    grams = [
-        F.when(words[n - 1].isNotNull(), F.struct(F.lit(n).alias("n"), F.concat_ws(" ", *words[:n]).alias("ngram")))
-        for n in orders
-    ]
-    if len(grams) == 1:
-        picked = rows.select(grams[0].alias("g"), "record_id")
-    else:
-        picked = rows.select(F.explode(F.array(*grams)).alias("g"), "record_id")
-    return picked.where(F.col("g").isNotNull()).select(
-        "g.n", "record_id", "g.ngram", F.lit(1).cast("long").alias("occurrences")
-    )
-
-
-def document_records(documents: DataFrame, n: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Records ``record_id, ngram, occurrences`` of every n-token window."""
-    return document_records_by_order(documents, (n,), id_column, text_column).drop("n")
+    characters = documents.agg(F.sum(F.length(text_column))).first()[0] or 0
+    half = F.coalesce(F.pmod(F.col(id_column), F.lit(2)).cast("int"), F.lit(2)).alias("half")
+    toks = spread(documents.select(id_column, text_column)).select(half, tokens(F.col(text_column)).alias("words"))
+    by_length = lambda word: F.shiftleft(F.least(F.length(word), F.lit(63)).cast("long"), 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << 56) - 1)))
+    ranked = toks.where(F.size("words") >= orders[0]).withColumn("ranks", F.transform("words", by_length))
+    return count_windows(ranked, orders, 1 + characters * len(orders) // TASK_CHARACTERS)
 
 
 def document_words(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
