@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from twofold.operators import fragments
-from twofold.plans.documents import documents_other_orders, documents_trigram_model
+from twofold.plans.documents import documents_other_orders, documents_trigram_model, documents_trigram_model_as_shipped
 from twofold.sources import documents
 
 
@@ -39,7 +39,7 @@ def test_neighbouring_windows_travel_together():
     assert length.sum() < 2.3 * 100 * 997  # each window on its own would send 4 words
 
 
-@pytest.mark.parametrize("job, share", [(documents_other_orders, 4), (documents_trigram_model, 2)])
+@pytest.mark.parametrize("job, share", [(documents_other_orders, 4), (documents_trigram_model, 2), (documents_trigram_model_as_shipped, 2)])
 def test_stored_counts_are_small(spark, scratch, job, share):
     texts = made_up_texts(3, 400)
     spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
