@@ -207,6 +207,19 @@ def test_toxic_words_are_learned(documents):
     assert toxicity.with_toxicity(documents, model).where("score between 0 and 1").count() == documents.count()
 
 
+def test_thresholds_come_from_all_labelled_texts(spark):
+    rng = random.Random(13)
+    texts = [sentence(rng, 30) + (" vilest" if k % 2 else "") for k in range(600)]  # made up
+    documents = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(600)], "doc_id long, toxic int")
+    model = toxicity.train(documents, labels, per_label=40)
+    # 64 texts teach the network; all others set the thresholds, so there are enough for the language's own
+    logits = np.round(model.logits(pa.array(texts)) * 256) / 256
+    cost = lambda t: toxicity.ALARM_COST * (logits[::2] > t).mean() + (logits[1::2] <= t).mean()
+    assert set(model.thresholds) == {"", "en"}
+    assert cost(model.thresholds["en"]) <= min(map(cost, logits)) + 0.1
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = {k: rng.integers(-9, 9, 6).tolist() for k in range(200)}
