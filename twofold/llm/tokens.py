@@ -29,7 +29,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: Longest word, in bytes, that is merged together with others.
 LONGEST_WORD = 64
 #: Bytes of text whose distinct fragments are merged together.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 _NEVER = (1 << 30) - 1
 
 
