@@ -220,6 +220,22 @@ def test_thresholds_come_from_all_labelled_texts(spark):
     assert cost(model.thresholds["en"]) <= min(map(cost, logits)) + 0.1
 
 
+def test_texts_stay_in_place_when_thresholds_are_set(spark, capsys):
+    documents = spark.range(40).selectExpr("id AS doc_id", "concat('made up ', id) AS text", "'en' AS lang")
+    labels = spark.range(0, 60, 2).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    model = toxicity.fit(["good", "bad"], [0, 1])
+    model.languages = language.train(documents)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for labels too many to broadcast
+    try:
+        counts = toxicity.logit_counts(model, documents, labels)
+        counts.explain("formatted")
+        assert counts.agg(F.sum("toxic"), F.sum("clean")).first()[:] == (10, 10)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("text" in columns for columns in shuffled)
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = {k: rng.integers(-9, 9, 6).tolist() for k in range(200)}
