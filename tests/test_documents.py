@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from twofold.operators import fragments
 from twofold.plans.documents import documents_other_orders, documents_trigram_model, documents_trigram_model_as_shipped
@@ -50,3 +51,7 @@ def test_stored_counts_are_small(spark, scratch, job, share):
         spark.conf.unset("twofold.output.dir")
     stored = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/out/**/*.parquet", recursive=True))
     assert stored < share * sum(map(len, texts))
+    # n-grams are stored without what they share with the one before
+    counts = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch}/out/**/counts/*.parquet", recursive=True)]
+    column = counts[0].schema.names.index("ngram")
+    assert all("DELTA_BYTE_ARRAY" in m.row_group(0).column(column).encodings for m in counts if m.num_rows)

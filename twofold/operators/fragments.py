@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Tokens that are cut into fragments together.
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 21
 #: Buckets of fragments for each task that counts.
 TASK_BUCKETS = 4
 
@@ -81,7 +81,8 @@ def count_windows(documents: DataFrame, orders: Sequence[int], tasks: int) -> Da
                 for n in orders:
                     first, length, highest = cut(rank, sizes, n)
                     group = (highest.view(np.uint64) % np.uint64(buckets)).astype(np.int64) * 3 + halves[first]
-                    order = np.argsort(group, kind="stable")
+                    # fragments with the same words side by side take less space once compressed
+                    order = np.lexsort((rank[first], highest, group))
                     group, starts = np.unique(group[order], return_index=True)
                     texts = _join(_phrases(words, first[order], length[order]), np.append(starts, len(order)), "\n")
                     yield pa.RecordBatch.from_arrays(

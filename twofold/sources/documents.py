@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.operators.fragments import count_windows
-from twofold.session import spread
+from twofold.session import default_parallelism, spread
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 #: Characters of text whose n-grams of one order a task counts.
-TASK_CHARACTERS = 4_000_000
+TASK_CHARACTERS = 8_000_000
+#: The same for inputs too small to keep all cores busy otherwise.
+LEAST_TASK_CHARACTERS = 2_000_000
 
 
 def tokens(text):
@@ -39,7 +41,9 @@ def document_counts(documents: DataFrame, orders=(3,), id_column: str = "doc_id"
     toks = spread(documents.select(id_column, text_column)).select(half, tokens(F.col(text_column)).alias("words"))
     by_length = lambda word: F.shiftleft(F.least(F.length(word), F.lit(63)).cast("long"), 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << 56) - 1)))
     ranked = toks.where(F.size("words") >= orders[0]).withColumn("ranks", F.transform("words", by_length))
-    return count_windows(ranked, orders, 1 + characters * len(orders) // TASK_CHARACTERS)
+    work = characters * len(orders)
+    tasks = max(work // TASK_CHARACTERS, min(work // LEAST_TASK_CHARACTERS, default_parallelism(documents.sparkSession)))
+    return count_windows(ranked, orders, 1 + tasks)
 
 
 def document_words(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
