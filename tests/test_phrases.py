@@ -4,8 +4,9 @@ import random
 
 import pytest
 from helpers import assert_same_rows, duck_rows
+from pyspark.sql import functions as F
 from twofold.operators import phrases
-from twofold.operators.corrections import nearest_known
+from twofold.operators.corrections import _keys, nearest_known
 from twofold.plans import phrases as jobs
 
 
@@ -53,6 +54,18 @@ def test_corrections_equal_comparing_all(spark):
     assert set(rows) == want and len(rows) == len(want)
 
 
+def test_texts_have_one_hash_more_than_characters(spark):
+    texts = spark.createDataFrame([("abcd",), ("aab",), ("",), (None,)], "text string")
+    hashes = texts.select("text", _keys(F.col("text"))).groupBy("text").count().collect()
+    assert {r.text: r["count"] for r in hashes} == {"abcd": 5, "aab": 3, "": 1, None: 1}
+
+
+def test_repeated_suggestions_stay_and_null_texts_have_none(spark):
+    texts = spark.createDataFrame([(None,), ("ab",), ("cab",)], "ngram string")
+    model = spark.createDataFrame([(None, 0.9), ("ba", 0.5), ("a", 0.1), ("a", 0.1)], "ngram string, probability double")
+    assert [tuple(r) for r in nearest_known(texts, model).collect()] == [("ab", "a", 0.1)] * 2
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", [(jobs.phrase_usage_over_time, jobs.PHRASE_USAGE_SQL), (jobs.find_collocations, jobs.COLLOCATIONS_SQL), (jobs.suggest_corrections, jobs.CORRECTIONS_SQL)])
 def test_job_matches_sql(spark, data_dir, job, sql, folder):

suggest_corrections: give each text half as many hashes to join

Symptom: The query shuffled about ten times the size of its input, nearly all of it hashes of n-grams without one of their characters.
Evidence: Over 0.07 GB of tables, two stages wrote 602 of 730 shuffled MB: 39.4 million hashes, two for each character of each n-gram. One of the two only served replaced characters, though both n-grams of such a pair also share the other.
Fix: Each text now has one hash per character left out, plus one for the whole text. Comparing the texts, as before, sorts out pairs that are two changes apart.
Effect: at 1 GB of input CPU 1551 -> 896 s, shuffle 8.12 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6512 -> 4228 s, shuffle 47.91 -> 27.99 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 7.60 GB, longest task 174 -> 92 s, peak JVM execution memory of a task 774 -> 437 MB; with hot keys, at 1 GB of input CPU 1399 -> 803 s, shuffle 8.12 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 48 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,11 +1,12 @@
 """Known texts that differ from an unknown one in a single character.
 
-Two texts are one replacement apart if they are equal without their i-th
-characters, and one insertion apart if the longer is equal to the shorter
-without one of its characters.  So each text is given the hashes of what is
-left without each of its characters, and equal hashes are joined.  Only the
-few texts that agree in all but one place share a hash, whatever words are
-frequent.
+Two texts are one replacement apart if they become equal when each loses the
+character in that place, and one insertion apart if the longer becomes equal to
+the shorter when it loses a character.  So each text is given the hashes of
+itself and of what is left without each of its characters, and equal hashes are
+joined.  Only the few texts that agree in nearly all characters share a hash,
+whatever words are frequent.  Some of them are two changes apart, such as "abc"
+and "bcd", and are sorted out by comparing the texts.
 """
 
 from __future__ import annotations
@@ -14,16 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _keys(text: Column, without: tuple[str, ...]) -> Column:
-    """Hashes of the text as a whole (place 0), and without each character."""
+def _keys(text: Column) -> Column:
+    """Hashes of the text as a whole, and without each character."""
     places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
-    left = lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))
-    parts = {
-        "whole": F.array(F.xxhash64(F.lit(0), text)),
-        "shorter": F.transform(places, lambda i: F.xxhash64(F.lit(0), left(i))),
-        "replaced": F.transform(places, lambda i: F.xxhash64(i, left(i))),
-    }
-    return F.explode(F.array_distinct(F.concat(*[parts[name] for name in without]))).alias("key")
+    shorter = F.transform(places, lambda i: F.xxhash64(F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))))
+    return F.explode(F.array_distinct(F.concat(F.array(F.xxhash64(text)), shorter))).alias("key")
 
 
 def nearest_known(texts: DataFrame, model: DataFrame) -> DataFrame:
@@ -33,11 +29,10 @@ def nearest_known(texts: DataFrame, model: DataFrame) -> DataFrame:
     give a row, and texts without a neighbour give none.  Characters are code
     points.  Null probabilities come last and tie.
     """
-    every = ("whole", "shorter", "replaced")
     asked = texts.select(F.xxhash64("ngram").alias("asked"), "ngram")
     known = model.select(F.xxhash64("ngram").alias("known"), F.col("ngram").alias("suggestion"), "probability")
     # only hashes are multiplied by the length of a text; the texts are joined to the pairs found
-    pairs = asked.select("asked", _keys(F.col("ngram"), every)).join(known.select("known", _keys(F.col("suggestion"), every)), "key")
+    pairs = asked.select("asked", _keys(F.col("ngram"))).join(known.select("known", _keys(F.col("suggestion"))), "key")
     near = pairs.select("asked", "known").distinct().join(asked, "asked").join(known, "known")
     near = near.where(F.levenshtein("ngram", "suggestion", 1) == 1)
     likeliest = Window.partitionBy("ngram").orderBy(F.col("probability").desc_nulls_last())
