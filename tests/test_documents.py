@@ -40,6 +40,18 @@ def test_neighbouring_windows_travel_together():
     assert length.sum() < 2.3 * 100 * 997  # each window on its own would send 4 words
 
 
+def test_text_travels_once_for_all_orders():
+    rank, sizes = np.random.default_rng(5).permutation(100_000), np.full(100, 1000)
+    both, pairs, fours = (fragments.cut(rank, sizes, *orders)[1].sum() for orders in ((2, 4), (2,), (4,)))
+    assert both < 0.75 * (pairs + fours)
+
+
+def test_counts_take_one_shuffle(spark):
+    texts = spark.createDataFrame([(0, ["a", "bb", "a"], [1, 2, 1])], "half int, words array<string>, ranks array<long>")
+    plan = fragments.count_windows(texts, (1, 2), 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 @pytest.mark.parametrize("job, share", [(documents_other_orders, 4), (documents_trigram_model, 2), (documents_trigram_model_as_shipped, 2)])
 def test_stored_counts_are_small(spark, scratch, job, share):
     texts = made_up_texts(3, 400)

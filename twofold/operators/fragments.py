documents_other_orders: send text once for n-grams of all orders

Symptom: Bigrams and four-grams were each cut from the text and shuffled on their own, so most words travelled about four times, and the counts were built by an interpreted expression for each fragment.
Evidence: Over 0.10 GB of documents, 341 MB were shuffled and 0.55 GB of disk used. Over 0.51 GB, the run was stopped at its disk limit with 1,724 MB shuffled. Spark's event log of a run on local[6] has 337 of 520 CPU seconds of the JVM in the stage that counts.
Fix: The text around a word, up to the next longer one, now travels once and holds the n-grams of all orders whose longest word it is. Buckets are dealt out to tasks evenly, and the stored counts are ordered by n-gram across orders.
Effect: at 1 GB of input CPU 2901 -> 2140 s, shuffle 3.14 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.70 GB, longest task 51 -> 46 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 15710 -> 10715 s, shuffle 19.04 -> 13.49 GB, spill 0.00 -> 0.00 GB, read 21.10 -> 20.87 GB, longest task 72 -> 66 s, peak JVM execution memory of a task 1074 -> 973 MB; with hot keys, at 1 GB of input CPU 744 -> 591 s, shuffle 0.52 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.68 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 285 MB.

@@ -2,9 +2,10 @@
 
 Neighbouring n-grams share all but one of their words.  Each n-gram is dealt out
 by its longest word (of equally long ones, by hash), which it mostly shares with
-its neighbours, so a stretch of text travels as one fragment and is cut into
-n-grams where it arrives.  Long words are rare ones: frequent words, being
-short, decide only where n-grams have nothing longer.
+its neighbours and with shorter and longer n-grams.  So the text around a word,
+up to the next longer one, travels once as a fragment for the n-grams of all
+orders, and is cut into them where it arrives.  Long words are rare ones:
+frequent words, being short, decide only where n-grams have nothing longer.
 """
 
 from __future__ import annotations
@@ -19,31 +20,25 @@ from pyspark.sql import functions as F
 
 #: Tokens that are cut into fragments together.
 CHUNK_TOKENS = 1 << 21
-#: Buckets of fragments for each task that counts.
-TASK_BUCKETS = 4
 
 
-def cut(rank: np.ndarray, sizes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fragments of texts for n-grams of ``n`` words: ``(first word, words, rank)``.
+def cut(rank: np.ndarray, sizes: np.ndarray, *orders: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fragments of texts for n-grams of the given orders: ``(first word, words, words before the highest)``.
 
     ``rank`` orders the words of texts with ``sizes`` words each, given one after
-    another.  The n-grams of a fragment follow each other and have the same
-    highest rank; each n-gram is in one fragment.
+    another.  A fragment has all n-grams in which a certain word is the highest,
+    or the first of equally high ones; each n-gram is in one fragment.
     """
-    windows = len(rank) - n + 1
-    if windows <= 0:
-        none = np.zeros(0, np.int64)
-        return none, none, rank[:0]
-    highest = rank[:windows].copy()
-    for k in range(1, n):
-        np.maximum(highest, rank[k : windows + k], out=highest)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    whole = text[:windows] == text[n - 1 :]
-    new = whole.copy()
-    new[1:] &= ~whole[:-1] | (highest[1:] != highest[:-1])
-    first = np.flatnonzero(new)
-    length = np.add.reduceat(whole.astype(np.int64), first) if len(first) else first
-    return first, length + n - 1, highest[first]
+    place = np.arange(len(rank)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rest = np.repeat(sizes, sizes) - 1 - place
+    before, after = np.zeros((2, len(rank)), np.int64)
+    for k in range(1, min(max(orders), len(rank))):
+        # a word is reached if all words up to it are lower
+        before[k:] += (before[k:] == k - 1) & (place[k:] >= k) & (rank[:-k] < rank[k:])
+        after[:-k] += (after[:-k] == k - 1) & (rest[:-k] >= k) & (rank[k:] <= rank[:-k])
+    highest = np.flatnonzero(before + after + 1 >= min(orders))
+    before = before[highest]
+    return highest - before, before + after[highest] + 1, before
 
 
 def _join(texts: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
@@ -66,7 +61,7 @@ def count_windows(documents: DataFrame, orders: Sequence[int], tasks: int) -> Da
     that is higher for longer ones).  ``tasks`` tasks share the counting; each
     holds its n-grams in memory if it can.
     """
-    buckets = tasks * TASK_BUCKETS
+    width = max(orders)
 
     def fragments(tables):
         for table in tables:
@@ -78,21 +73,28 @@ def count_windows(documents: DataFrame, orders: Sequence[int], tasks: int) -> Da
                 sizes, half = np.diff(bounds[low : high + 1]), part.column("half").to_numpy()
                 words = part.column("words").flatten().cast(pa.large_string())
                 rank, halves = part.column("ranks").flatten().to_numpy(), np.repeat(half, sizes)
-                for n in orders:
-                    first, length, highest = cut(rank, sizes, n)
-                    group = (highest.view(np.uint64) % np.uint64(buckets)).astype(np.int64) * 3 + halves[first]
-                    # fragments with the same words side by side take less space once compressed
-                    order = np.lexsort((rank[first], highest, group))
-                    group, starts = np.unique(group[order], return_index=True)
-                    texts = _join(_phrases(words, first[order], length[order]), np.append(starts, len(order)), "\n")
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(group), n), pa.int32()), pa.array(group // 3, pa.int32()), pa.array(group % 3, pa.int32()), texts.cast(pa.string())], names=["n", "bucket", "half", "texts"]
-                    )
+                first, length, before = cut(rank, sizes, *orders)
+                highest = rank[first + before]
+                group = ((highest.view(np.uint64) % np.uint64(tasks)).astype(np.int64) * 3 + halves[first]) * width + before
+                # fragments with the same words side by side take less space once compressed
+                order = np.lexsort((rank[first], highest, group))
+                group, starts = np.unique(group[order], return_index=True)
+                texts = _join(_phrases(words, first[order], length[order]), np.append(starts, len(order)), "\n")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, pa.int32()) for x in (group // width // 3, group // width % 3, group % width)] + [texts.cast(pa.string())], names=["bucket", "half", "before", "texts"]
+                )
                 low = high
 
-    dealt = documents.select("half", "words", "ranks").mapInArrow(fragments, "n int, bucket int, half int, texts string").repartition(tasks, "n", "bucket")
-    words = dealt.select("n", "bucket", "half", F.explode(F.split("texts", "\n")).alias("text")).select("n", "bucket", "half", F.split("text", " ").alias("w"))
-    grams = F.transform(F.sequence(F.lit(1), F.size("w") - F.col("n") + 1), lambda k: F.array_join(F.slice("w", k, F.col("n")), " "))
+    dealt = documents.select("half", "words", "ranks").mapInArrow(fragments, "bucket int, half int, before int, texts string").repartitionById(tasks, F.col("bucket"))
+    words = dealt.select("bucket", "half", "before", F.explode(F.split("texts", "\n")).alias("text")).select("bucket", "half", "before", F.split("text", " ").alias("w"))
+
+    def gram(n: int, k: int):
+        """The n-gram that has k words before the fragment's highest one, if the fragment has it."""
+        start = F.col("before") + 1 - k
+        inside = (start >= 1) & (start + n - 1 <= F.size("w"))
+        return F.when(inside, F.struct(F.lit(n).alias("n"), F.array_join(F.slice("w", start, F.lit(n)), " ").alias("ngram")))
+
+    grams = F.explode(F.array(*[gram(n, k) for n in orders for k in range(n)])).alias("gram")
     # an n-gram has one bucket, so its count needs no second shuffle
-    counts = words.select("n", "bucket", "half", F.explode(grams).alias("ngram")).groupBy("n", "bucket", "ngram")
+    counts = words.select("bucket", "half", grams).where("gram IS NOT NULL").groupBy("gram.n", "bucket", "gram.ngram")
     return counts.agg(F.count_if(F.col("half") == 0).alias("r0"), F.count_if(F.col("half") == 1).alias("r1")).drop("bucket")

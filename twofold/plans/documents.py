@@ -83,12 +83,12 @@ STORED_IN_ORDER = {"compression": "zstd", "parquet.writer.version": "v2"}
 def count_documents(spark: SparkSession, tables_dir: str, orders: tuple[int, ...], keys: tuple[str, ...], run_dir: str) -> Statistics:
     """Counts and classes of the documents' n-grams.
 
-    The counts are stored in order, and version 2 of the Parquet writer leaves
-    out what an n-gram shares with the one before; the model made from them
-    keeps the order.
+    The counts are stored in the order of their n-grams, whatever the keys, and
+    version 2 of the Parquet writer leaves out what an n-gram shares with the
+    one before; the model made from them keeps the order.
     """
     counts = document_counts(read_table(spark, tables_dir, "documents"), orders).select(*keys, "ngram", "r0", "r1")
-    counts = write_table(spark, counts.sortWithinPartitions(*keys, "ngram"), f"{run_dir}/counts", **STORED_IN_ORDER)
+    counts = write_table(spark, counts.sortWithinPartitions("ngram"), f"{run_dir}/counts", **STORED_IN_ORDER)
     return statistics_of_counts(spark, counts, keys, run_dir)
 
 
