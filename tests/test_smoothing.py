@@ -5,6 +5,7 @@ import random
 import shutil
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from helpers import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
@@ -134,3 +135,10 @@ def test_running_text_over_many_batches_stays_small(spark, scratch, monkeypatch)
     assert_same_rows(got, duck_rows(f"{scratch}/duck", smoothing.RUNNING_TEXT_SQL, frame.columns), rel=1e-9)
     stored = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/out/**/*.parquet", recursive=True))
     assert stored < 2 * sum(map(len, texts))
+    # the tokens of each half are counted without reading the words, which are stored compressed
+    files = glob.glob(f"{scratch}/out/running-text/*/batches/*.parquet")
+    totals = backoff._half_tokens(spark.read.parquet(*files))
+    scanned = totals._jdf.queryExecution().executedPlan().toString().split("ReadSchema: ")[1]
+    assert "sizes" in scanned and "places" not in scanned
+    assert {r.half: r.tokens for r in totals.collect()} == {half: sum(r[1] for r in got if r[0] % 2 == half) for half in (0, 1)}
+    assert pq.ParquetFile(files[0]).metadata.row_group(0).column(0).compression == "ZSTD"

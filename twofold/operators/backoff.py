@@ -109,6 +109,11 @@ def _batches(tables):
             yield full(half)
 
 
+def _half_tokens(batches: DataFrame) -> DataFrame:
+    """``half, tokens`` of stored batches, from the sizes of their documents; the words are not read."""
+    return batches.groupBy("half").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size)).alias("tokens"))
+
+
 def _words(vocabulary: bytes, places: bytes) -> np.ndarray:
     return np.frombuffer(vocabulary, "<u8")[np.frombuffer(places, "<u4")]
 
@@ -138,8 +143,8 @@ def score_documents(documents: DataFrame, order: int = 3, penalty: float = PENAL
     kind = documents.schema["doc_id"].dataType.simpleString()
     known = documents.where(F.col("half").isNotNull() & (F.size("words") > 0)).select("doc_id", "half", "words")
     schema = f"batch long, half int, doc_ids array<{kind}>, sizes array<int>, vocabulary binary, places binary"
-    batches = write_table(spark, known.mapInArrow(_batches, schema), new_run_dir(spark, "running-text") + "/batches")
-    totals = {r[0]: r[1] for r in batches.groupBy("half").agg(F.sum(F.octet_length("places") / 4).cast("long")).collect()}
+    batches = write_table(spark, known.mapInArrow(_batches, schema), new_run_dir(spark, "running-text") + "/batches", compression="zstd")
+    totals = {r.half: r.tokens for r in _half_tokens(batches).collect()}
     buckets = 1 + sum(totals.values()) // BUCKET_TOKENS
 
     def ask(tables):
